@@ -89,7 +89,7 @@ def parse_iso_timestamp(text: Column | str) -> Column:
         return F.regexp_extract(t, _ISO_TS, i).cast("int")
 
     frac = F.rpad(F.substring(F.regexp_extract(t, _ISO_TS, 8), 1, 6), 6, "0")
-    seconds = (F.regexp_extract(t, _ISO_TS, 6) + F.lit(".") + frac).cast("decimal(8,6)")
+    seconds = F.concat(F.regexp_extract(t, _ISO_TS, 6), F.lit("."), frac).cast("decimal(8,6)")
     ts = F.try_make_timestamp(
         part(1), part(2), part(3), part(4), part(5), seconds, F.lit("UTC")
     )
