@@ -79,18 +79,11 @@ _ISO_TS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?$"
 def parse_iso_timestamp(text: Column | str) -> Column:
     """Reads 'yyyy-MM-ddTHH:mm:ss[.fffffff]' as a UTC instant.
 
-    The fraction is cut to microseconds.  Text that does not have that shape
-    or names an impossible time gives null, never an error.
+    The fraction is cut to microseconds and the text is read with an
+    explicit 'Z' zone, so the session time zone plays no part.  Text that
+    does not have that shape or names an impossible time gives null, never
+    an error.
     """
     t = _c(text)
-    ok = t.rlike(_ISO_TS)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _ISO_TS, i).cast("int")
-
-    frac = F.rpad(F.substring(F.regexp_extract(t, _ISO_TS, 8), 1, 6), 6, "0")
-    seconds = F.concat(F.regexp_extract(t, _ISO_TS, 6), F.lit("."), frac).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
-        part(1), part(2), part(3), part(4), part(5), seconds, F.lit("UTC")
-    )
-    return F.when(ok, ts)
+    micro = F.regexp_replace(t, r"(\.[0-9]{6})[0-9]+$", "$1")
+    return F.when(t.rlike(_ISO_TS), F.concat(micro, F.lit("Z")).try_cast("timestamp"))

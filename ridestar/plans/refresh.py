@@ -43,23 +43,29 @@ def refresh_trips(
 ) -> dict[str, int]:
     """Bronze, silver and the six gold trip tables; returns row counts."""
     spark = trips.sparkSession
-    counts = {"bronze_trips": wh.write_bronze(trips, "trips")}
-    bronze = wh.read(spark, "bronze", "trips")
-    counts["silver_trips"] = wh.write_silver(layers.silver_trips(bronze, rules), "trips")
-    silver = wh.read(spark, "silver", "trips")
-    for name, build in star.gold_builders(seed, due_days).items():
-        counts[name] = wh.publish(build(silver), name)
+    try:
+        counts = {"bronze_trips": wh.write_bronze(trips, "trips")}
+        bronze = wh.read(spark, "bronze", "trips")
+        counts["silver_trips"] = wh.write_silver(layers.silver_trips(bronze, rules), "trips")
+        silver = wh.read(spark, "silver", "trips")
+        for name, build in star.gold_builders(seed, due_days).items():
+            counts[name] = wh.publish(build(silver), name)
+    finally:
+        wh.flush_audit(spark)
     return counts
 
 
 def refresh_ratings(ratings: DataFrame, wh: Warehouse) -> dict[str, int]:
     """Bronze, silver and the gold rating fact; returns row counts."""
     spark = ratings.sparkSession
-    counts = {"bronze_ratings": wh.write_bronze(ratings, "ratings")}
-    bronze = wh.read(spark, "bronze", "ratings")
-    counts["silver_ratings"] = wh.write_silver(layers.silver_ratings(bronze), "ratings")
-    silver = wh.read(spark, "silver", "ratings")
-    counts["ride_rating_fact"] = wh.publish(star.fact_rating(silver), "ride_rating_fact")
+    try:
+        counts = {"bronze_ratings": wh.write_bronze(ratings, "ratings")}
+        bronze = wh.read(spark, "bronze", "ratings")
+        counts["silver_ratings"] = wh.write_silver(layers.silver_ratings(bronze), "ratings")
+        silver = wh.read(spark, "silver", "ratings")
+        counts["ride_rating_fact"] = wh.publish(star.fact_rating(silver), "ride_rating_fact")
+    finally:
+        wh.flush_audit(spark)
     return counts
 
 

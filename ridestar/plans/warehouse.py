@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-@dataclass(frozen=True)
+@dataclass
 class Warehouse:
     """Paths and storage choices of the bronze, silver and gold layers.
 
@@ -37,6 +37,8 @@ class Warehouse:
     database: str = "gold"
     database_location: str | None = None
     silver_files: int | None = None
+    _versions: dict = field(default_factory=dict, repr=False)
+    _pending: list = field(default_factory=list, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, **kwargs) -> "Warehouse":
@@ -61,18 +63,33 @@ class Warehouse:
     # Writes that record an audit row each -------------------------------
 
     def _audit(self, spark: SparkSession, table_name: str, mode: str, rows: int) -> None:
-        if path_exists(spark, self.audit_path):
-            prior = (
+        """Records a write; rows are buffered and appended by ``flush_audit``.
+
+        Versions continue from the audit table, which is read once per
+        warehouse object rather than once per write.
+        """
+        if not self._versions and path_exists(spark, self.audit_path):
+            for r in (
                 spark.read.parquet(self.audit_path)
-                .filter(F.col("table_name") == table_name)
-                .count()
+                .groupBy("table_name")
+                .agg(F.max("version").alias("v"))
+                .collect()
+            ):
+                self._versions[r["table_name"]] = int(r["v"]) + 1
+        version = self._versions.get(table_name, 0)
+        self._versions[table_name] = version + 1
+        self._pending.append((table_name, version, mode, rows))
+
+    def flush_audit(self, spark: SparkSession) -> None:
+        """Appends the buffered audit rows to the audit table in one write."""
+        if self._pending:
+            rows, self._pending = self._pending, []
+            spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self.audit_path
             )
-        else:
-            prior = 0
-        row = spark.createDataFrame([(table_name, prior, mode, rows)], AUDIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.audit_path)
 
     def audit_log(self, spark: SparkSession) -> DataFrame:
+        self.flush_audit(spark)
         if not path_exists(spark, self.audit_path):
             return spark.createDataFrame([], AUDIT_SCHEMA)
         return spark.read.parquet(self.audit_path)

@@ -23,10 +23,8 @@ from pyspark.sql import types as T
 from ridestar.functions.dates import parse_iso_timestamp
 from ridestar.schemas import RATING_SCHEMA, TRIP_SCHEMA
 
-# A comma outside double quotes (an even number of quotes follows it).
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
-_UNQUOTED = r'^[^"]*$'
+# A whole double-quoted field (doubled quotes inside) at field boundaries.
+_QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*"(?=,|$)'
 _DECIMAL_INT = r"^[+-]?[0-9]+$"
 
 
@@ -65,26 +63,62 @@ def strip_line_end(line: Column) -> Column:
 def feed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The feed's non-empty lines, one row per (file_name, line_no).
 
-    Repeated rows of one (file_name, line_no) are copies of the same line.
+    Rows repeated in (file_name, line_no) are whole copies of one line, so
+    a plain distinct (a hash aggregate, combined map-side) removes them.
     """
     return (
-        lines.filter(F.col("file_name").startswith(feed.prefix) & F.col("file_name").endswith(feed.suffix))
-        .dropDuplicates(["file_name", "line_no"])
+        _feed_files(lines, feed)
+        .select("file_name", "line_no", "line", "landed_at")
+        .distinct()
         .withColumn("text", strip_line_end(F.col("line")))
         .filter(F.col("text") != "")
     )
 
 
-def csv_fields(text: Column) -> Column:
-    """Splits a CSV line on commas outside double quotes (fields still quoted)."""
-    return F.split(text, _FIELD_SPLIT, -1)
+def _feed_files(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.filter(
+        F.col("file_name").startswith(feed.prefix) & F.col("file_name").endswith(feed.suffix)
+    )
+
+
+def file_headers(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per file: the line number of its header (first non-empty line) and
+    whether it lists the feed's columns in order, ignoring case.
+
+    Copies of a line do not change a minimum, so this needs no dedup; both
+    aggregates have fixed-width buffers and run as a hash aggregate.
+    """
+    expected = ",".join(feed.columns).lower()
+    text = strip_line_end(F.col("line"))
+    return (
+        _feed_files(lines, feed)
+        .filter(text != "")
+        .groupBy("file_name")
+        .agg(
+            F.min("line_no").alias("header_no"),
+            F.min_by(F.lower(text) == F.lit(expected), F.col("line_no")).alias("header_ok"),
+        )
+    )
+
+
+def csv_skeleton(text: Column) -> Column:
+    """The line with every well-formed quoted field emptied.
+
+    Its commas are exactly the field separators, and a quote left in it
+    means the quoting is malformed.  One linear regex, no look-ahead.
+    """
+    return F.regexp_replace(text, _QUOTED_FIELD, "$1")
 
 
-def unquote(field: Column) -> Column:
-    """The field's value: quotes removed, doubled quotes undone, '' as null."""
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), r'"$', "")
-    value = F.when(field.rlike(_QUOTED), F.regexp_replace(inner, '""', '"')).otherwise(field)
-    return F.when(field == "", F.lit(None)).otherwise(value)
+def csv_values(text: Column, n: int) -> Column:
+    """The line's first ``n`` fields as text: quotes removed, doubled quotes
+    undone, an empty field null and a quoted empty field ''.
+
+    Spark's CSV parser does the work (with RFC 4180 doubled-quote escapes);
+    one extra field absorbs the rest of a long line.
+    """
+    schema = ", ".join(f"_c{i} STRING" for i in range(n + 1))
+    return F.from_csv(text, schema, {"escape": '"', "mode": "PERMISSIVE"})
 
 
 def _convert(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
@@ -104,39 +138,36 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     Columns: source_file, line_no, landed_at, line, the feed's typed columns
     and ``reason`` (null for an accepted line; the header line itself is
     not returned).  A file whose first non-empty line is not the expected
-    header has every line rejected.
+    header has every line rejected.  Lines are split once by Spark's CSV
+    parser; field count and quoting are checked on the line's skeleton.
     """
     rows = feed_lines(lines, feed)
-    headers = rows.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"),
-        F.min_by("text", F.col("line_no")).alias("header"),
-    )
-    expected = ",".join(feed.columns).lower()
-    body = rows.join(headers, "file_name").filter(F.col("line_no") != F.col("header_no"))
-    fields = csv_fields(F.col("text"))
-    body = body.withColumn("fields", fields)
+    headers = file_headers(lines, feed)
     n = len(feed.columns)
-    quoting_ok = F.forall("fields", lambda f: f.rlike(_QUOTED) | f.rlike(_UNQUOTED))
-    typed: dict[str, Column] = {}
-    checks: list[tuple[str, Column]] = []
-    for i, field in enumerate(feed.schema.fields):
-        value = unquote(F.get(F.col("fields"), i))
-        col, ok = _convert(value, field.dataType)
-        typed[field.name] = col
-        checks.append((field.name, ok))
-    reason = F.when(F.lower(F.col("header")) != F.lit(expected), F.lit("bad_header")).when(
-        F.size("fields") != n, F.lit(f"field_count_not_{n}")
-    ).when(~quoting_ok, F.lit("bad_quoting"))
-    for name, ok in checks:
-        reason = reason.when(~ok, F.lit(f"bad_value:{name}"))
-    return body.select(
-        F.col("file_name").alias("source_file"),
-        "line_no",
-        "landed_at",
-        "line",
-        *[c.cast(f.dataType).alias(f.name) for f, c in zip(feed.schema.fields, typed.values())],
-        reason.alias("reason"),
+    split = (
+        rows.join(headers, "file_name")
+        .filter(F.col("line_no") != F.col("header_no"))
+        .withColumn("skeleton", csv_skeleton(F.col("text")))
+        .select(
+            F.col("file_name").alias("source_file"),
+            "line_no",
+            "landed_at",
+            "line",
+            "header_ok",
+            F.size(F.split(F.col("skeleton"), ",", -1)).alias("n_fields"),
+            (~F.col("skeleton").contains('"')).alias("quoting_ok"),
+            csv_values(F.col("text"), n).alias("v"),
+        )
     )
+    typed: list[Column] = []
+    reason = F.when(~F.col("header_ok"), F.lit("bad_header")).when(
+        F.col("n_fields") != n, F.lit(f"field_count_not_{n}")
+    ).when(~F.col("quoting_ok"), F.lit("bad_quoting"))
+    for i, field in enumerate(feed.schema.fields):
+        col, ok = _convert(F.col(f"v._c{i}"), field.dataType)
+        typed.append(col.cast(field.dataType).alias(field.name))
+        reason = reason.when(~ok, F.lit(f"bad_value:{field.name}"))
+    return split.select("source_file", "line_no", "landed_at", "line", *typed, reason.alias("reason"))
 
 
 def accepted(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -153,13 +184,23 @@ def start_timestamps(lines: DataFrame, feed: Feed = TRIP_FEED) -> DataFrame:
     """The second field of each non-header, non-blank line, read as a UTC
     timestamp; text that does not parse gives null."""
     rows = feed_lines(lines, feed)
-    headers = rows.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
-    body = rows.join(headers, "file_name").filter(F.col("line_no") != F.col("header_no"))
-    raw = unquote(F.get(csv_fields(F.col("text")), 1))
-    raw = F.coalesce(raw, F.when(F.size(csv_fields(F.col("text"))) > 1, F.lit("")))
-    return body.select(
-        "file_name", "line_no", raw.alias("raw"), parse_iso_timestamp(raw).alias("start_ts")
+    headers = file_headers(lines, feed).select("file_name", "header_no")
+    fields = (
+        rows.join(headers, "file_name")
+        .filter(F.col("line_no") != F.col("header_no"))
+        .select(
+            "file_name",
+            "line_no",
+            F.size(F.split(csv_skeleton(F.col("text")), ",", -1)).alias("n_fields"),
+            csv_values(F.col("text"), 2).alias("v"),
+        )
+    )
+    raw = fields.select(
+        "file_name",
+        "line_no",
+        F.coalesce(F.col("v._c1"), F.when(F.col("n_fields") > 1, F.lit(""))).alias("raw"),
     )
+    return raw.withColumn("start_ts", parse_iso_timestamp(F.col("raw")))
 
 
 def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:

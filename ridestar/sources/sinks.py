@@ -37,7 +37,8 @@ def overwrite(
 
     ``num_files`` caps the number of data files (the layers are written as
     one file by default in the source system); without it the output is
-    rebalanced so files come out of similar size.  ``staged`` first writes
+    written as the tasks produce it: one file per task, so file sizes follow
+    the input splits and no shuffle is added.  ``staged`` first writes
     the rows elsewhere so a failure cannot leave the table half-replaced.
     """
     spark = df.sparkSession
@@ -58,7 +59,7 @@ def _write(df: DataFrame, path: str, fmt: str, num_files: int | None) -> None:
             raise ValueError("num_files must be at least 1")
         out = df.repartition(num_files)
     else:
-        out = df.hint("rebalance")
+        out = df
     out.write.format(fmt).mode("overwrite").save(path)
 
 
@@ -106,10 +107,12 @@ def overwrite_merge_schema(df: DataFrame, path: str, fmt: str = "parquet") -> Da
     conflict fails before any write, leaving the old table intact.
     """
     spark = df.sparkSession
-    out = df
-    if path_exists(spark, path):
-        out = merged_schema_frame(scan_layer(spark, path, fmt), df)
-    # The new frame may itself read the old table, so write through staging.
+    if not path_exists(spark, path):
+        overwrite(df, path, fmt=fmt)
+        return df
+    out = merged_schema_frame(scan_layer(spark, path, fmt), df)
+    # Stage so that a failure cannot cost the old table, and because the
+    # new rows may themselves be read from it.
     overwrite(out, path, fmt=fmt, staged=True)
     return out
 
