@@ -236,3 +236,54 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     s = common.silver(spark, data_dir)
     return {name: build(s) for name, build in star.gold_builders().items()}
+
+
+# Reference SQL (DuckDB, over the raw tables) of the jobs above.
+
+from ridestar.operators.sql_common import SILVER_TRIPS_SQL as _SILVER
+from ridestar.operators.sql_common import utc_date_sql as _d
+from ridestar.operators.star import _draw_sql
+
+_START = _d("trip_start_timestamp")
+
+TRIM_STRING_COLUMNS_SQL = (
+    "SELECT trip_id, trim(driver_id, ' ') AS driver_id, trim(driver_name, ' ') AS driver_name, "
+    "trim(source_city, ' ') AS source_city, trim(customer_name, ' ') AS customer_name FROM trip_transactions"
+)
+TRIM_RATING_DRIVER_IDS_SQL = (
+    "SELECT trip_id, customer_rating, driver_rating, customer_id, trim(driver_id, ' ') AS driver_id FROM ride_ratings"
+)
+DRIVER_NAME_OVERRIDE_SQL = (
+    "SELECT trip_id, trim(driver_id, ' ') AS driver_id, "
+    "CASE WHEN trim(driver_id, ' ') = 'A1' THEN 'Ram' ELSE trim(driver_name, ' ') END AS driver_name FROM trip_transactions"
+)
+CITY_CANONICALIZATION_SQL = f"SELECT trip_id, source_city, destination_city FROM ({_SILVER})"
+LOCATION_PROJECTION_SQL = "SELECT trip_id, source_city, destination_city, total_distance FROM trip_transactions"
+DRIVER_LOOKUP_SQL = f"SELECT trip_id, driver_id, driver_name FROM ({_SILVER}) WHERE driver_id = 'A1'"
+DISTINCT_CUSTOMERS_SQL = f"SELECT DISTINCT customer_id, customer_name FROM ({_SILVER})"
+CALENDAR_PARTS_SQL = (
+    f"SELECT trip_id, CAST(year({_START}) AS INTEGER) AS year, CAST(month({_START}) AS INTEGER) AS month, "
+    f"CAST(day({_START}) AS INTEGER) AS day, CAST(dayofyear({_START}) AS INTEGER) AS day_of_the_year, "
+    f"CAST(weekofyear({_START}) AS INTEGER) AS week_of_the_year FROM trip_transactions"
+)
+DATE_TEXT_ROUNDTRIP_SQL = (
+    f"SELECT trip_id, strftime({_START}, '%Y-%m-%d') AS date_text, {_START} AS date FROM trip_transactions"
+)
+TRIP_DATE_SQL = f"SELECT trip_id, {_START} AS Trip_Date FROM trip_transactions"
+PAYMENT_DUE_DATE_SQL = f"SELECT trip_id, {_START} + 7 AS Due_Date FROM trip_transactions"
+CUSTOMER_AGE_SQL = (
+    f"SELECT customer_id, CAST(18 + {_draw_sql('customer_age', 'customer_id')} % 48 AS INTEGER) AS customer_age "
+    "FROM (SELECT DISTINCT customer_id FROM trip_transactions)"
+)
+CUSTOMER_GENDER_SQL = (
+    "SELECT customer_id, CASE WHEN customer_id % 2 = 0 THEN 'M' WHEN customer_id IS NOT NULL THEN 'F' END "
+    "AS customer_gender FROM (SELECT DISTINCT customer_id FROM trip_transactions)"
+)
+DRIVER_AGE_SQL = (
+    f"SELECT driver_id, CAST(18 + {_draw_sql('driver_age', 'driver_id')} % 48 AS INTEGER) AS driver_age "
+    f"FROM (SELECT DISTINCT driver_id FROM ({_SILVER}))"
+)
+DRIVER_GENDER_SQL = (
+    f"SELECT driver_id, CASE WHEN {_draw_sql('driver_gender', 'driver_id')} % 3 = 0 THEN 'F' ELSE 'M' END "
+    f"AS driver_gender FROM (SELECT DISTINCT driver_id FROM ({_SILVER}))"
+)

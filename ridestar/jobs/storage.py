@@ -196,3 +196,49 @@ def rating_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.overwrite(flagged.filter(bad), wh.path("quarantine", "ratings"))
     sinks.overwrite(flagged.filter(~bad).drop("bad_column"), wh.path("silver", "ratings_checked"))
     return scan_layer(spark, wh.path("quarantine", "ratings"))
+
+
+# Reference SQL (DuckDB, over the raw tables) of the jobs above.
+
+from ridestar.operators.sql_common import SILVER_TRIPS_SQL as _SILVER
+from ridestar.operators.sql_common import utc_date_sql as _d
+
+BRONZE_TRIP_SNAPSHOT_SQL = "SELECT * FROM trip_transactions"
+BRONZE_RATING_SNAPSHOT_SQL = "SELECT * FROM ride_ratings"
+SILVER_TRIPS_SQL = _SILVER
+SILVER_RATINGS_SQL = "SELECT * FROM ride_ratings"
+LAYER_READ_BY_FORMAT_SQL = "SELECT trip_id, driver_id, source_city FROM trip_transactions"
+OVERWRITE_MERGE_SCHEMA_SQL = (
+    "SELECT trip_id, CAST(NULL AS VARCHAR) AS payment_status, 'reloaded without payment status' AS load_note "
+    "FROM trip_transactions"
+)
+OVERWRITE_COMPACTED_SQL = f"SELECT trip_id, driver_name, source_city FROM ({_SILVER})"
+APPEND_RERUN_SQL = (
+    f"SELECT trip_id, total_fare, {_d('trip_start_timestamp')} AS Trip_Date FROM ({_SILVER}) "
+    f"UNION ALL SELECT trip_id, total_fare, {_d('trip_start_timestamp')} AS Trip_Date FROM ({_SILVER})"
+)
+CONDITIONAL_TRIP_UPDATE_SQL = (
+    "SELECT trip_id, driver_id, CASE WHEN driver_id = 'A1' THEN 'Ram' ELSE driver_name END AS driver_name "
+    "FROM trip_transactions"
+)
+TRIP_REFRESH_SQL = f"""
+WITH s AS ({_SILVER})
+SELECT 'bronze_trips' AS table_name, count(*) AS row_count FROM trip_transactions
+UNION ALL SELECT 'silver_trips', count(*) FROM s
+UNION ALL SELECT 'customer_dimension', count(*) FROM (SELECT DISTINCT customer_id, customer_name FROM s)
+UNION ALL SELECT 'driver_dimension', count(*) FROM (SELECT DISTINCT driver_id, driver_name FROM s)
+UNION ALL SELECT 'date_dimension', count(*) FROM s
+UNION ALL SELECT 'location_dimension', count(*) FROM s
+UNION ALL SELECT 'payment_status_dimension', count(*) FROM s
+UNION ALL SELECT 'trip_transaction_fact', count(*) FROM s
+"""
+RATING_REFRESH_SQL = """
+SELECT 'bronze_ratings' AS table_name, count(*) AS row_count FROM ride_ratings
+UNION ALL SELECT 'silver_ratings', count(*) FROM ride_ratings
+UNION ALL SELECT 'ride_rating_fact', count(*) FROM ride_ratings
+"""
+LOAD_AUDIT_SQL = """
+SELECT 'bronze_trips' AS table_name, CAST(0 AS BIGINT) AS version, 'overwrite' AS mode, count(*) AS rows_written FROM trip_transactions
+UNION ALL SELECT 'bronze_ratings', 0, 'overwrite', count(*) FROM ride_ratings
+UNION ALL SELECT 'bronze_ratings', 1, 'overwrite', count(*) FROM ride_ratings
+"""

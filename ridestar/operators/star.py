@@ -113,3 +113,58 @@ def gold_builders(seed: int = DEFAULT_SEED, due_days: int = 7) -> dict:
         "payment_status_dimension": lambda s: dim_payment_status(s, due_days),
         "trip_transaction_fact": fact_trip,
     }
+
+
+# Reference SQL (DuckDB, over the raw tables) of the gold tables.
+
+
+def _draw_sql(tag: str, key: str, seed: int = DEFAULT_SEED) -> str:
+    return (
+        f"CAST(('0x' || substr(md5('{seed}:{tag}:' || coalesce(CAST({key} AS VARCHAR), '')), 1, 8)) AS BIGINT)"
+    )
+
+
+def _gold_sql() -> dict[str, str]:
+    from ridestar.operators.sql_common import SILVER_TRIPS_SQL, utc_date_sql
+
+    s = f"({SILVER_TRIPS_SQL})"
+    d = utc_date_sql("trip_start_timestamp")
+    return {
+        "customer_dimension": (
+            "SELECT customer_id, customer_name, "
+            f"CAST(18 + {_draw_sql('customer_age', 'customer_id')} % 48 AS INTEGER) AS customer_age, "
+            "CASE WHEN customer_id % 2 = 0 THEN 'M' WHEN customer_id IS NOT NULL THEN 'F' END AS customer_gender "
+            f"FROM (SELECT DISTINCT customer_id, customer_name FROM {s})"
+        ),
+        "driver_dimension": (
+            "SELECT driver_id, driver_name, "
+            f"CAST(18 + {_draw_sql('driver_age', 'driver_id')} % 48 AS INTEGER) AS driver_age, "
+            f"CASE WHEN {_draw_sql('driver_gender', 'driver_id')} % 3 = 0 THEN 'F' ELSE 'M' END AS driver_gender "
+            f"FROM (SELECT DISTINCT driver_id, driver_name FROM {s})"
+        ),
+        "date_dimension": (
+            f"SELECT trip_id, CAST(year({d}) AS INTEGER) AS year, CAST(month({d}) AS INTEGER) AS month, "
+            f"CAST(day({d}) AS INTEGER) AS day, {d} AS date, CAST(dayofyear({d}) AS INTEGER) AS day_of_the_year, "
+            f"CAST(weekofyear({d}) AS INTEGER) AS week_of_the_year FROM {s}"
+        ),
+        "location_dimension": f"SELECT {', '.join(LOCATION_COLUMNS)} FROM {s}",
+        "payment_status_dimension": (
+            "SELECT trip_id, payment_method, payment_status AS payment_Status, trip_start_timestamp, "
+            f"{d} + 7 AS Due_Date FROM {s}"
+        ),
+        "trip_transaction_fact": (
+            "SELECT trip_id, trip_start_timestamp, trip_end_timestamp, trip_status, total_fare, total_distance, "
+            f"delay_start_time_mins, customer_id, driver_id, {d} AS Trip_Date FROM {s}"
+        ),
+        "ride_rating_fact": "SELECT trip_id, customer_rating, driver_rating, customer_id, driver_id FROM ride_ratings",
+    }
+
+
+GOLD_SQL = _gold_sql()
+GOLD_CUSTOMER_DIMENSION_SQL = GOLD_SQL["customer_dimension"]
+GOLD_DRIVER_DIMENSION_SQL = GOLD_SQL["driver_dimension"]
+GOLD_DATE_DIMENSION_SQL = GOLD_SQL["date_dimension"]
+GOLD_LOCATION_DIMENSION_SQL = GOLD_SQL["location_dimension"]
+GOLD_PAYMENT_STATUS_DIMENSION_SQL = GOLD_SQL["payment_status_dimension"]
+GOLD_TRIP_FACT_SQL = GOLD_SQL["trip_transaction_fact"]
+GOLD_RATING_FACT_SQL = GOLD_SQL["ride_rating_fact"]
