@@ -62,10 +62,15 @@ def first_trips(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 
 
 def driver_lookup(spark: SparkSession, data_dir: str, driver_id: str = "A1") -> DataFrame:
-    """Cleaned trips of one driver; the filter is a plain equality Spark can
-    push towards the scan."""
+    """Cleaned trips of one driver.
+
+    The cleaned id is the trimmed raw id, which Parquet cannot test, so a
+    looser "raw id contains the value" filter goes first: Spark pushes it to
+    the scan, and the exact test on the cleaned id runs on what is left.
+    """
+    raw = common.trips(spark, data_dir).filter(F.col("driver_id").contains(driver_id))
     return (
-        common.silver(spark, data_dir)
+        layers.silver_trips(raw)
         .filter(F.col("driver_id") == F.lit(driver_id))
         .select("trip_id", "driver_id", "driver_name")
     )
