@@ -61,13 +61,14 @@ def stream_trips_per_city_window(
 def session_gap(gap_minutes: int = 30) -> F.Column:
     """Per-trip session gap: the trip's own duration plus the allowed pause.
 
-    A session window opened at a trip's start with this gap ends
-    ``gap_minutes`` after the trip's end, so the next trip joins the session
+    A session window opened at a trip's start with this gap ends one
+    microsecond short of ``gap_minutes`` after the trip's end.  Spark merges
+    windows that overlap or touch, so the next trip joins the session
     exactly when it starts less than ``gap_minutes`` after the latest end so
     far.  A trip ending before it starts gets the smallest positive gap.
     """
     span = F.unix_micros("trip_end_timestamp") - F.unix_micros("trip_start_timestamp")
-    micros = F.greatest(span + F.lit(gap_minutes * 60_000_000), F.lit(1))
+    micros = F.greatest(span + F.lit(gap_minutes * 60_000_000 - 1), F.lit(1))
     return F.concat(micros.cast("string"), F.lit(" microseconds"))
 
 
