@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.functions import dates, placeholders
-from ridestar.functions.text import trim_string_columns
+from ridestar.functions.text import canonicalize_values, override_by_key, trim_string_columns
 from ridestar.jobs import common
 from ridestar.operators import layers, metrics, quality, star
 from ridestar.schemas import RATING_COLUMNS
+from ridestar.operators.sql_common import SILVER_TRIPS_SQL as _SILVER
+from ridestar.operators.sql_common import utc_date_sql as _d
+from ridestar.operators.star import hash_draw_sql
 
 # Cleaning steps -----------------------------------------------------------
 
@@ -26,8 +29,6 @@ def trim_rating_driver_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_name_override(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = layers.DEFAULT_RULES
-    from ridestar.functions.text import override_by_key
-
     trimmed = trim_string_columns(common.trips(spark, data_dir))
     out = override_by_key(trimmed, "driver_id", "driver_name", rules.driver_names)
     return out.select("trip_id", "driver_id", "driver_name")
@@ -35,8 +36,6 @@ def driver_name_override(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_canonicalization(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = layers.DEFAULT_RULES
-    from ridestar.functions.text import canonicalize_values
-
     trimmed = trim_string_columns(common.trips(spark, data_dir))
     out = canonicalize_values(trimmed, rules.city_columns, rules.city_names)
     return out.select("trip_id", "source_city", "destination_city")
@@ -243,11 +242,8 @@ def gold_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: build(s) for name, build in star.gold_builders().items()}
 
 
-# Reference SQL (DuckDB, over the raw tables) of the jobs above.
+# DuckDB statements of what the jobs above return, over the raw tables.
 
-from ridestar.operators.sql_common import SILVER_TRIPS_SQL as _SILVER
-from ridestar.operators.sql_common import utc_date_sql as _d
-from ridestar.operators.star import _draw_sql
 
 _START = _d("trip_start_timestamp")
 
@@ -277,7 +273,7 @@ DATE_TEXT_ROUNDTRIP_SQL = (
 TRIP_DATE_SQL = f"SELECT trip_id, {_START} AS Trip_Date FROM trip_transactions"
 PAYMENT_DUE_DATE_SQL = f"SELECT trip_id, {_START} + 7 AS Due_Date FROM trip_transactions"
 CUSTOMER_AGE_SQL = (
-    f"SELECT customer_id, CAST(18 + {_draw_sql('customer_age', 'customer_id')} % 48 AS INTEGER) AS customer_age "
+    f"SELECT customer_id, CAST(18 + {hash_draw_sql('customer_age', 'customer_id')} % 48 AS INTEGER) AS customer_age "
     "FROM (SELECT DISTINCT customer_id FROM trip_transactions)"
 )
 CUSTOMER_GENDER_SQL = (
@@ -285,10 +281,10 @@ CUSTOMER_GENDER_SQL = (
     "AS customer_gender FROM (SELECT DISTINCT customer_id FROM trip_transactions)"
 )
 DRIVER_AGE_SQL = (
-    f"SELECT driver_id, CAST(18 + {_draw_sql('driver_age', 'driver_id')} % 48 AS INTEGER) AS driver_age "
+    f"SELECT driver_id, CAST(18 + {hash_draw_sql('driver_age', 'driver_id')} % 48 AS INTEGER) AS driver_age "
     f"FROM (SELECT DISTINCT driver_id FROM ({_SILVER}))"
 )
 DRIVER_GENDER_SQL = (
-    f"SELECT driver_id, CASE WHEN {_draw_sql('driver_gender', 'driver_id')} % 3 = 0 THEN 'F' ELSE 'M' END "
+    f"SELECT driver_id, CASE WHEN {hash_draw_sql('driver_gender', 'driver_id')} % 3 = 0 THEN 'F' ELSE 'M' END "
     f"AS driver_gender FROM (SELECT DISTINCT driver_id FROM ({_SILVER}))"
 )

@@ -17,6 +17,8 @@ from ridestar.plans.warehouse import Warehouse
 from ridestar.schemas import RATING_COLUMNS, TRIP_COLUMNS
 from ridestar.sources import sinks
 from ridestar.sources.tables import count_data_files, scan_layer
+from ridestar.operators.sql_common import SILVER_TRIPS_SQL as _SILVER
+from ridestar.operators.sql_common import utc_date_sql as _d
 
 
 def _silver_files(spark: SparkSession) -> int:
@@ -198,10 +200,8 @@ def rating_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_layer(spark, wh.path("quarantine", "ratings"))
 
 
-# Reference SQL (DuckDB, over the raw tables) of the jobs above.
+# DuckDB statements of what the jobs above return, over the raw tables.
 
-from ridestar.operators.sql_common import SILVER_TRIPS_SQL as _SILVER
-from ridestar.operators.sql_common import utc_date_sql as _d
 
 BRONZE_TRIP_SNAPSHOT_SQL = "SELECT * FROM trip_transactions"
 BRONZE_RATING_SNAPSHOT_SQL = "SELECT * FROM ride_ratings"

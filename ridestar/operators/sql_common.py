@@ -1,5 +1,5 @@
-"""DuckDB statements of the silver cleaning, shared by the reference SQL of
-the operators.  Each query's reference SQL runs over the raw tables
+"""DuckDB statements of the silver cleaning, shared by the DuckDB statements
+of the operators.  Each query's statement runs over the raw tables
 registered as views under their own names and states what the query
 returns, so tests can compare the Spark result with an independent engine.
 DuckDB's one-argument ``trim`` also strips no-break spaces, hence

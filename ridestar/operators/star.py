@@ -115,10 +115,11 @@ def gold_builders(seed: int = DEFAULT_SEED, due_days: int = 7) -> dict:
     }
 
 
-# Reference SQL (DuckDB, over the raw tables) of the gold tables.
+# DuckDB statements of the gold tables, over the raw tables.
 
 
-def _draw_sql(tag: str, key: str, seed: int = DEFAULT_SEED) -> str:
+def hash_draw_sql(tag: str, key: str, seed: int = DEFAULT_SEED) -> str:
+    """DuckDB text of the placeholder draw u for a key column."""
     return (
         f"CAST(('0x' || substr(md5('{seed}:{tag}:' || coalesce(CAST({key} AS VARCHAR), '')), 1, 8)) AS BIGINT)"
     )
@@ -132,14 +133,14 @@ def _gold_sql() -> dict[str, str]:
     return {
         "customer_dimension": (
             "SELECT customer_id, customer_name, "
-            f"CAST(18 + {_draw_sql('customer_age', 'customer_id')} % 48 AS INTEGER) AS customer_age, "
+            f"CAST(18 + {hash_draw_sql('customer_age', 'customer_id')} % 48 AS INTEGER) AS customer_age, "
             "CASE WHEN customer_id % 2 = 0 THEN 'M' WHEN customer_id IS NOT NULL THEN 'F' END AS customer_gender "
             f"FROM (SELECT DISTINCT customer_id, customer_name FROM {s})"
         ),
         "driver_dimension": (
             "SELECT driver_id, driver_name, "
-            f"CAST(18 + {_draw_sql('driver_age', 'driver_id')} % 48 AS INTEGER) AS driver_age, "
-            f"CASE WHEN {_draw_sql('driver_gender', 'driver_id')} % 3 = 0 THEN 'F' ELSE 'M' END AS driver_gender "
+            f"CAST(18 + {hash_draw_sql('driver_age', 'driver_id')} % 48 AS INTEGER) AS driver_age, "
+            f"CASE WHEN {hash_draw_sql('driver_gender', 'driver_id')} % 3 = 0 THEN 'F' ELSE 'M' END AS driver_gender "
             f"FROM (SELECT DISTINCT driver_id, driver_name FROM {s})"
         ),
         "date_dimension": (
