@@ -288,3 +288,7 @@ DRIVER_GENDER_SQL = (
     f"SELECT driver_id, CASE WHEN {hash_draw_sql('driver_gender', 'driver_id')} % 3 = 0 THEN 'F' ELSE 'M' END "
     f"AS driver_gender FROM (SELECT DISTINCT driver_id FROM ({_SILVER}))"
 )
+
+
+def driver_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.driver_daily_summary(common.silver(spark, data_dir), common.ratings(spark, data_dir))

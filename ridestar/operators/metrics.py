@@ -297,3 +297,65 @@ WITH d AS (SELECT DISTINCT driver_id, driver_name FROM ({SILVER_TRIPS_SQL}))
 SELECT d.driver_id, d.driver_name, r.driver_rating
 FROM d JOIN (SELECT trim(driver_id, ' ') AS driver_id, driver_rating FROM ride_ratings) r ON d.driver_id = r.driver_id
 """
+
+
+def driver_daily_summary(silver: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per driver and UTC trip date: trips, completed trips, completed
+    revenue and distance, and the mean valid driver rating of those trips.
+
+    Both sides are aggregated to one row per (driver, day) before they
+    meet: trips directly, ratings after a join to the trips on trip_id
+    (repeated trip rows and rating rows count once, so a trip's rating is
+    counted once per distinct trip, driver and day).  The final join is a
+    key-to-key join of two aggregates.
+    """
+    trips = exact_repeats_once(silver).filter(
+        F.col("driver_id").isNotNull() & F.col("trip_start_timestamp").isNotNull()
+    ).withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
+    done = F.lower("trip_status") == "completed"
+    per_day = trips.groupBy("driver_id", "trip_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(done).alias("completed"),
+        F.coalesce(F.sum(F.when(done, F.col("total_fare"))), F.lit(0)).cast("bigint").alias("revenue"),
+        F.coalesce(F.sum(F.when(done, F.col("total_distance"))), F.lit(0)).cast("bigint").alias("distance"),
+    )
+    trip_days = trips.select("trip_id", "driver_id", "trip_date").distinct()
+    valid = (
+        exact_repeats_once(ratings)
+        .filter(F.col("driver_rating").between(1, 5))
+        .select("trip_id", "driver_rating")
+    )
+    rated = (
+        valid.join(trip_days, "trip_id")
+        .groupBy("driver_id", "trip_date")
+        .agg(F.avg("driver_rating").alias("avg_rating"), F.count(F.lit(1)).alias("ratings"))
+    )
+    return per_day.join(rated, ["driver_id", "trip_date"], "left").select(
+        "driver_id",
+        "trip_date",
+        "trips",
+        "completed",
+        "revenue",
+        "distance",
+        F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"),
+        "avg_rating",
+    )
+
+
+DRIVER_DAILY_SUMMARY_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ({SILVER_TRIPS_SQL})),
+t AS (SELECT *, {utc_date_sql('trip_start_timestamp')} AS trip_date FROM s
+      WHERE driver_id IS NOT NULL AND trip_start_timestamp IS NOT NULL),
+d AS (SELECT driver_id, trip_date, count(*) AS trips,
+             count(*) FILTER (WHERE lower(trip_status) = 'completed') AS completed,
+             CAST(coalesce(sum(total_fare) FILTER (WHERE lower(trip_status) = 'completed'), 0) AS BIGINT) AS revenue,
+             CAST(coalesce(sum(total_distance) FILTER (WHERE lower(trip_status) = 'completed'), 0) AS BIGINT) AS distance
+      FROM t GROUP BY 1, 2),
+r AS (SELECT td.driver_id, td.trip_date, avg(v.driver_rating) AS avg_rating, count(*) AS ratings
+      FROM (SELECT DISTINCT * FROM ride_ratings) v
+      JOIN (SELECT DISTINCT trip_id, driver_id, trip_date FROM t) td ON v.trip_id = td.trip_id
+      WHERE v.driver_rating BETWEEN 1 AND 5 GROUP BY 1, 2)
+SELECT d.driver_id, d.trip_date, d.trips, d.completed, d.revenue, d.distance,
+       CAST(coalesce(r.ratings, 0) AS BIGINT) AS ratings, r.avg_rating
+FROM d LEFT JOIN r ON d.driver_id = r.driver_id AND d.trip_date = r.trip_date
+"""
