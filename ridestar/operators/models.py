@@ -96,7 +96,7 @@ def cancellation_model(silver: DataFrame) -> DataFrame:
         stages=_categorical(cats)
         + [
             VectorAssembler(inputCols=["f_distance"] + [f"{c}_vec" for c in cats], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30),
         ]
     )
     model = pipeline.fit(base.filter(is_training()))
