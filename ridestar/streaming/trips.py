@@ -72,52 +72,75 @@ def session_gap(gap_minutes: int = 30) -> F.Column:
     return F.concat(micros.cast("string"), F.lit(" microseconds"))
 
 
-def driver_sessions(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Driver shifts from cleaned trips, batch or stream.
+def _session_input(trips: DataFrame) -> DataFrame:
+    return silver_trips(trips).filter(
+        F.col("driver_id").isNotNull()
+        & F.col("trip_start_timestamp").isNotNull()
+        & F.col("trip_end_timestamp").isNotNull()
+    )
+
+
+def _sessionize(rows: DataFrame, gap_minutes: int) -> DataFrame:
+    """Session windows per driver over rows already free of exact repeats.
 
-    Rows need a driver, start and end; exact repeats count once (distinct
-    row fingerprints).  The session window keys the work by driver, and
-    Spark sorts each driver's trips by start inside the aggregation.
+    Each session's aggregate is a fixed-size buffer (min, max, count), so a
+    driver with a huge share of the trips costs one buffer per session.
     """
-    base = (
-        silver_trips(trips)
-        .filter(
-            F.col("driver_id").isNotNull()
-            & F.col("trip_start_timestamp").isNotNull()
-            & F.col("trip_end_timestamp").isNotNull()
-        )
-        .withColumn("row_key", row_key(TRIP_COLUMNS))
-    )
     return (
-        base.groupBy("driver_id", F.session_window("trip_start_timestamp", session_gap(gap_minutes)).alias("s"))
+        rows.groupBy("driver_id", F.session_window("trip_start_timestamp", session_gap(gap_minutes)).alias("s"))
         .agg(
             F.min("trip_start_timestamp").alias("session_start"),
             F.max("trip_end_timestamp").alias("session_end"),
-            F.size(F.collect_set("row_key")).cast("bigint").alias("trips"),
+            F.count(F.lit(1)).alias("trips"),
         )
         .select("driver_id", "session_start", "session_end", "trips")
     )
 
 
+def driver_sessions(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Driver shifts from trips (batch): exact repeats once, then sessions."""
+    return _sessionize(_session_input(trips).dropDuplicates(), gap_minutes)
+
+
 def stream_driver_sessions(
     trips_stream: DataFrame, out_path: str, checkpoint: str, gap_minutes: int = 30
 ) -> DataFrame:
     """Driver shifts from a trip stream with no late-row cutoff.
 
-    Without a cutoff no session is ever final, so the query runs in
-    complete mode and each micro-batch rewrites the full session table; the
-    last batch's folder is the result.
+    Two chained queries, since each may hold one stateful step here.  The
+    first removes exact repeats (state keyed by the row fingerprint, spread
+    over all partitions) and appends the distinct rows through the
+    exactly-once file sink.  The second reads those rows as a stream and
+    builds the sessions.  Without a cutoff no session is ever final, so it
+    runs in complete mode and each micro-batch rewrites the session table;
+    the last batch's folder is the result.
     """
-    sessions = driver_sessions(trips_stream, gap_minutes)
+    spark = trips_stream.sparkSession
+    rows = _session_input(trips_stream).withColumn("row_key", row_key(TRIP_COLUMNS))
+    distinct_path = f"{out_path}/distinct_rows"
+    first = (
+        rows.dropDuplicates(["row_key"])
+        .drop("row_key")
+        .writeStream.queryName("stream_driver_sessions_dedup")
+        .format("parquet")
+        .option("path", distinct_path)
+        .option("checkpointLocation", f"{checkpoint}/dedup")
+        .trigger(availableNow=True)
+        .start()
+    )
+    first.awaitTermination()
+    if first.exception() is not None:
+        raise RuntimeError(f"stream_driver_sessions_dedup failed: {first.exception()}")
+    sessions_path = f"{out_path}/sessions"
+    distinct_rows = spark.readStream.schema(silver_trips(trips_stream).schema).parquet(distinct_path)
     run_available_now(
-        sessions,
+        _sessionize(distinct_rows, gap_minutes),
         "stream_driver_sessions",
-        checkpoint,
-        lambda df, b: write_batch(df, out_path, b),
+        f"{checkpoint}/sessions",
+        lambda df, b: write_batch(df, sessions_path, b),
         output_mode="complete",
     )
-    spark = trips_stream.sparkSession
-    out = read_batches(spark, out_path)
+    out = read_batches(spark, sessions_path)
     if out is None:
         return spark.createDataFrame(
             [], "driver_id string, session_start timestamp, session_end timestamp, trips bigint"
