@@ -10,6 +10,8 @@ and may run at the same time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -40,16 +42,28 @@ def refresh_trips(
     rules: layers.CleaningRules = layers.DEFAULT_RULES,
     seed: int = 42,
     due_days: int = 7,
+    parallel_publishes: int = 3,
 ) -> dict[str, int]:
-    """Bronze, silver and the six gold trip tables; returns row counts."""
+    """Bronze, silver and the six gold trip tables; returns row counts.
+
+    The gold tables only read silver, so up to ``parallel_publishes`` of
+    them are written at once: Spark runs the concurrent jobs side by side
+    and small stages no longer leave cores idle.
+    """
     spark = trips.sparkSession
     try:
         counts = {"bronze_trips": wh.write_bronze(trips, "trips")}
         bronze = wh.read(spark, "bronze", "trips")
         counts["silver_trips"] = wh.write_silver(layers.silver_trips(bronze, rules), "trips")
         silver = wh.read(spark, "silver", "trips")
-        for name, build in star.gold_builders(seed, due_days).items():
-            counts[name] = wh.publish(build(silver), name)
+        from ridestar.sources.sinks import ensure_database
+
+        ensure_database(spark, wh.database, wh.database_location)
+        builders = star.gold_builders(seed, due_days)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_publishes)) as pool:
+            futures = {name: pool.submit(wh.publish, build(silver), name) for name, build in builders.items()}
+        for name in builders:
+            counts[name] = futures[name].result()
     finally:
         wh.flush_audit(spark)
     return counts

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,6 +40,7 @@ class Warehouse:
     silver_files: int | None = None
     _versions: dict = field(default_factory=dict, repr=False)
     _pending: list = field(default_factory=list, repr=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, **kwargs) -> "Warehouse":
@@ -68,23 +70,25 @@ class Warehouse:
         Versions continue from the audit table, which is read once per
         warehouse object rather than once per write.
         """
-        if not self._versions and path_exists(spark, self.audit_path):
-            for r in (
-                spark.read.parquet(self.audit_path)
-                .groupBy("table_name")
-                .agg(F.max("version").alias("v"))
-                .collect()
-            ):
-                self._versions[r["table_name"]] = int(r["v"]) + 1
-        version = self._versions.get(table_name, 0)
-        self._versions[table_name] = version + 1
-        self._pending.append((table_name, version, mode, rows))
+        with self._lock:
+            if not self._versions and path_exists(spark, self.audit_path):
+                for r in (
+                    spark.read.parquet(self.audit_path)
+                    .groupBy("table_name")
+                    .agg(F.max("version").alias("v"))
+                    .collect()
+                ):
+                    self._versions[r["table_name"]] = int(r["v"]) + 1
+            version = self._versions.get(table_name, 0)
+            self._versions[table_name] = version + 1
+            self._pending.append((table_name, version, mode, rows))
 
     def flush_audit(self, spark: SparkSession) -> None:
         """Appends the buffered audit rows to the audit table in one write."""
-        if self._pending:
+        with self._lock:
             rows, self._pending = self._pending, []
-            spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        if rows:
+            spark.createDataFrame(sorted(rows), AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self.audit_path
             )
 
