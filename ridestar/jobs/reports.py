@@ -292,3 +292,7 @@ DRIVER_GENDER_SQL = (
 
 def driver_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.driver_daily_summary(common.silver(spark, data_dir), common.ratings(spark, data_dir))
+
+
+def overdue_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.overdue_payments(common.silver(spark, data_dir))

@@ -359,3 +359,52 @@ SELECT d.driver_id, d.trip_date, d.trips, d.completed, d.revenue, d.distance,
        CAST(coalesce(r.ratings, 0) AS BIGINT) AS ratings, r.avg_rating
 FROM d LEFT JOIN r ON d.driver_id = r.driver_id AND d.trip_date = r.trip_date
 """
+
+
+def overdue_payments(silver: DataFrame, as_of=None, due_days: int = 7) -> DataFrame:
+    """Customers with completed trips whose payment is not cleared and whose
+    due date (UTC start date plus ``due_days``) is before ``as_of``.
+
+    ``as_of`` defaults to the day after the last trip start in the data.
+    One row per customer: overdue trips, overdue fare, oldest due date and
+    days overdue (as of the report date).  Exact repeats count once; a null
+    payment status is unknown and not counted.
+    """
+    base = exact_repeats_once(silver).filter(
+        (F.lower("trip_status") == "completed")
+        & F.col("customer_id").isNotNull()
+        & F.col("trip_start_timestamp").isNotNull()
+        & (F.lower("payment_status") != "cleared")
+    )
+    if as_of is None:
+        last = silver.agg(F.max("trip_start_timestamp")).first()[0]
+        if last is None:
+            report_day = F.current_date()
+        else:
+            report_day = F.date_add(dates.utc_date(F.lit(last)), 1)
+    else:
+        report_day = F.lit(as_of).cast("date")
+    due = dates.due_date("trip_start_timestamp", due_days)
+    return (
+        base.withColumn("due_date", due)
+        .filter(F.col("due_date") < report_day)
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("overdue_trips"),
+            F.coalesce(F.sum("total_fare"), F.lit(0)).cast("bigint").alias("overdue_fare"),
+            F.min("due_date").alias("oldest_due_date"),
+        )
+        .withColumn("days_overdue", F.datediff(report_day, F.col("oldest_due_date")))
+    )
+
+
+OVERDUE_PAYMENTS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ({SILVER_TRIPS_SQL})),
+r AS (SELECT max({utc_date_sql('trip_start_timestamp')}) + 1 AS report_day FROM s),
+o AS (SELECT customer_id, total_fare, {utc_date_sql('trip_start_timestamp')} + 7 AS due_date FROM s
+      WHERE lower(trip_status) = 'completed' AND customer_id IS NOT NULL AND trip_start_timestamp IS NOT NULL
+        AND lower(payment_status) <> 'cleared')
+SELECT customer_id, count(*) AS overdue_trips, CAST(coalesce(sum(total_fare), 0) AS BIGINT) AS overdue_fare,
+       min(due_date) AS oldest_due_date, CAST((SELECT report_day FROM r) - min(due_date) AS INTEGER) AS days_overdue
+FROM o WHERE due_date < (SELECT report_day FROM r) GROUP BY customer_id
+"""
