@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ridestar.jobs import common
 from ridestar.operators import reporting
@@ -20,10 +20,13 @@ def run_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of the bronze trips, as written by a bronze snapshot."""
+    """Profile of the bronze trips, computed while the bronze snapshot is
+    written (one pass over the rows, no re-scan of the table)."""
     wh = Warehouse.fresh(spark)
-    wh.write_bronze(common.trips(spark, data_dir), "trips")
-    return reporting.column_profile(wh.read(spark, "bronze", "trips"))
+    trips = common.trips(spark, data_dir)
+    obs = Observation("bronze_trips_profile")
+    wh.write_bronze(trips.observe(obs, *reporting.profile_metrics(trips)), "trips")
+    return reporting.profile_from_metrics(spark, trips, obs.get)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,42 @@ def column_profile(df: DataFrame) -> DataFrame:
         ]
     )
     return wide.select(F.inline(rows))
+
+
+PROFILE_SCHEMA = T.StructType(
+    [
+        T.StructField("column_name", T.StringType()),
+        T.StructField("num_records", T.LongType()),
+        T.StructField("min_value", T.StringType()),
+        T.StructField("max_value", T.StringType()),
+        T.StructField("null_count", T.LongType()),
+    ]
+)
+
+
+def profile_metrics(df: DataFrame) -> list[F.Column]:
+    """The profile as aggregate expressions, for ``DataFrame.observe``.
+
+    Observed on a write, the profile is computed in the same pass as the
+    write, with no second scan; only one row of metrics (four values per
+    column) comes back.
+    """
+    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    metrics = [F.count(F.lit(1)).alias("_n")]
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f"`{f.name}`")
+        metrics += [
+            _as_text(F.min(c), f.dataType, tz).alias(f"_min{i}"),
+            _as_text(F.max(c), f.dataType, tz).alias(f"_max{i}"),
+            F.count_if(c.isNull()).alias(f"_null{i}"),
+        ]
+    return metrics
+
+
+def profile_from_metrics(spark, df: DataFrame, metrics: dict) -> DataFrame:
+    """The one-row-per-column profile from observed ``profile_metrics``."""
+    rows = [
+        (f.name, int(metrics["_n"]), metrics[f"_min{i}"], metrics[f"_max{i}"], int(metrics[f"_null{i}"]))
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return spark.createDataFrame(rows, PROFILE_SCHEMA)

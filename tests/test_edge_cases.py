@@ -254,3 +254,17 @@ def test_upsert_by_key(spark):
     assert got == [(1, "B"), (2, "b"), (3, "c"), (4, "D")]
     again = sorted(tuple(r) for r in merge.upsert_by_key(merge.upsert_by_key(target, src, "k"), src, "k").collect())
     assert again == got
+
+
+def test_profile_observed_on_write_equals_scan(spark, small):
+    from pyspark.sql import Observation
+
+    from ridestar.jobs import common
+
+    trips = common.trips(spark, small)
+    obs = Observation("profile_test")
+    path = fresh_dir(spark, "profiled")
+    sinks.overwrite(trips.observe(obs, *reporting.profile_metrics(trips)), path)
+    observed = sorted(tuple(r) for r in reporting.profile_from_metrics(spark, trips, obs.get).collect())
+    scanned = sorted(tuple(r) for r in reporting.column_profile(scan_layer(spark, path)).collect())
+    assert observed == scanned
