@@ -20,21 +20,19 @@ WAREHOUSE_CONF = "ridestar.warehouse.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A local session with the setting absent gets a fresh folder, which is
-    also registered as the context's checkpoint directory.  A cluster session
-    without it is a configuration error: executors could not share the path.
+    Without the setting, a folder registered on the context counts; a local
+    session that has neither gets a fresh one.  A cluster session without
+    either is a configuration error: executors could not share the path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        root = tempfile.mkdtemp(prefix="ridestar-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+            root = tempfile.mkdtemp(prefix="ridestar-")
+        context.setCheckpointDir(root)
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -1,9 +1,9 @@
 """Graph analyses over trips, as iterated DataFrame joins.
 
-Both run rounds of joins and aggregations until nothing changes.  Every
-few rounds the working frame is checkpointed to the shared checkpoint
-folder (``spark.checkpoint.dir``), which cuts the growing lineage and lets
-a lost executor recompute from the last checkpoint instead of round one.
+Both run rounds of joins and aggregations until nothing changes.  The edge
+list and each round's new rows are checkpointed to the shared checkpoint
+folder (``spark.checkpoint.dir``): the trips are scanned once, the lineage
+stays short, and a lost executor recomputes from the last round.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridestar.config import checkpoint_root
 from ridestar.functions.text import trim_spaces
+from ridestar.operators.components import connected_components
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -20,73 +21,53 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_id_groups(pairs: DataFrame, ids: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the bipartite graph of ids and names.
-
-    ``pairs`` holds distinct (id, name) edges and ``ids`` every id node.
-    Each id's label starts as itself; a round gives every name the smallest
-    label among its ids, then every id the smallest label among its names.
-    The fixed point labels each id with the smallest id of its component.
-    Aggregations are min-folds, combined map-side, so a name shared by many
-    ids costs one partial row per task.
-    """
-    labels = ids.select("id", F.col("id").alias("label"))
-    for i in range(max_rounds):
-        name_label = (
-            pairs.join(labels, "id").groupBy("name").agg(F.min("label").alias("nlabel"))
-        )
-        via_names = pairs.join(name_label, "name").groupBy("id").agg(F.min("nlabel").alias("cand"))
-        new = (
-            labels.join(via_names, "id", "left")
-            .select("id", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("old"))
-        )
-        new = _cut(new)
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-    return labels
-
-
 def driver_identity_groups(trips: DataFrame) -> DataFrame:
     """Driver ids linked through shared names, with the group's smallest id
     and its number of ids."""
-    t = trips.select(trim_spaces("driver_id").alias("id"), trim_spaces("driver_name").alias("name"))
-    ids = t.filter(F.col("id").isNotNull()).select("id").distinct()
-    pairs = t.filter(F.col("id").isNotNull() & F.col("name").isNotNull()).distinct()
-    labels = connected_id_groups(pairs, ids)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
+    pairs = (
+        trips.select(trim_spaces("driver_id").alias("id"), trim_spaces("driver_name").alias("name"))
+        .filter(F.col("id").isNotNull())
+        .distinct()
+    )
+    pairs = _cut(pairs)
+    # Ids sort before names, so a component's smallest node is an id.
+    links = pairs.filter(F.col("name").isNotNull()).select(
+        F.concat(F.lit("0"), "id").alias("a"), F.concat(F.lit("1"), "name").alias("b")
+    )
+    labels = connected_components(links).filter(F.col("node").startswith("0"))
+    labels = labels.select(F.expr("substring(node, 2)").alias("id"), F.expr("substring(component, 2)").alias("label"))
+    grouped = (
+        pairs.select("id").distinct().join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+    )
+    sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "label").select(
         F.col("id").alias("driver_id"), F.col("label").alias("group_id"), "group_size"
     )
 
 
-def shortest_hops(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def shortest_hops(edges: DataFrame) -> DataFrame:
     """All reachable (from, to) pairs of a directed graph with the fewest hops.
 
     Breadth-first search from every node at once: each round extends the
     newest frontier by one edge and keeps only pairs not reached before.
-    ``edges`` holds distinct (src, dst).
+    ``edges`` holds distinct (src, dst).  Each round stores only its new pairs.
     """
-    reached = edges.select(F.col("src").alias("from_city"), F.col("dst").alias("to_city"), F.lit(1).alias("hops"))
-    reached = _cut(reached)
-    frontier = reached
-    for r in range(2, max_rounds + 2):
-        step = (
-            frontier.join(edges, frontier["to_city"] == edges["src"])
-            .select(frontier["from_city"], edges["dst"].alias("to_city"))
+    edges = _cut(edges)
+    frontier = edges.select(F.col("src").alias("from_city"), F.col("dst").alias("to_city"), F.lit(1).alias("hops"))
+    reached = frontier
+    hops = 1
+    while not frontier.isEmpty():
+        hops += 1
+        frontier = _cut(
+            frontier.select("from_city", F.col("to_city").alias("src"))
+            .join(edges, "src")
+            .select("from_city", F.col("dst").alias("to_city"))
             .distinct()
             .join(reached, ["from_city", "to_city"], "left_anti")
-            .withColumn("hops", F.lit(r))
+            .withColumn("hops", F.lit(hops))
         )
-        step = _cut(step)
-        if step.limit(1).count() == 0:
-            return reached
-        reached = _cut(reached.unionByName(step))
-        frontier = step
-    raise RuntimeError(f"no fixed point after {max_rounds} rounds")
+        reached = reached.unionByName(frontier)
+    return reached
 
 
 def city_reachability(silver: DataFrame) -> DataFrame:
