@@ -2,21 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.config import fresh_dir
-from ridestar.llm import mixing, simhash, warc
+from ridestar.config import checkpoint_root, fresh_dir
+from ridestar.llm import decontamination, language, mixing, quality, simhash, toxicity, urls, warc
 from ridestar.llm.words import word_count
 from ridestar.sources.tables import read_table
 
 
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def held_out() -> Column:
+    """The third of all documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that aren't held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.train(documents.filter(~held_out()).join(labels, "doc_id"))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, whether it fails the base rules, and whether it is kept."""
+    checkpoint_root(spark)
+    measures = quality.with_measures(read_table(spark, data_dir, "documents")).checkpoint()
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return quality.judge(measures).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (F.col("quality") >= 0.5)).alias("kept"),
+        "quality",
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their place."""
+    return decontamination.find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash class of every document: 3-word shingles, at most 2 bits apart."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, radius=2)
     return found.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from those that aren't held out."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language.train_on(documents.filter(~held_out()))
+    return language.identify(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 150 % of all words takes from every document;
     sources weigh 3, 1 and 2 in turn."""
@@ -25,6 +81,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on the address of every page."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages as WARC archives, reads them back and lists the records."""
     path = fresh_dir(spark, "warc")
