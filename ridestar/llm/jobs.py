@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.config import checkpoint_root, fresh_dir
-from ridestar.llm import decontamination, language, mixing, quality, simhash, toxicity, urls, warc
+from ridestar.llm import decontamination, language, mixing, passages, quality, simhash, toxicity, urls, warc
 from ridestar.llm.words import word_count
 from ridestar.sources.tables import read_table
 
@@ -86,6 +86,20 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many of them repeat a passage of an earlier
+    document, and a digest of the others."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = passages.remove_repeats(documents)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select(
+        "doc_id",
+        (word_count(F.col("text")) + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(words, 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages as WARC archives, reads them back and lists the records."""
     path = fresh_dir(spark, "warc")

@@ -9,11 +9,12 @@ with numpy by backpropagation through time on words of labelled documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestar.llm.samples import even_sample
@@ -209,26 +210,32 @@ def train_on(labelled: DataFrame, documents_per_language: int = 1000, words_per_
     return model
 
 
-def identify(documents: DataFrame, model: ByteTagger | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (the language's pooled probability)
-    of each row of ``documents`` (``doc_id``, ``text``).
+def language_of(model: ByteTagger | None) -> Callable[[Column], Column]:
+    """A column function: the (``lang``, ``score``) of a text, where ``score`` is
+    the language's pooled probability.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text without a model.  Whole texts are read, however long.
     """
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("lang string, score double")
+    def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pooled = model and Pooled(model)
-        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
-            texts = [LETTERS.findall((t.as_py() or "").lower()) for t in batch.column(1)]
-            if pooled:
-                pooled.learn(set().union(*texts))
-            found = [pooled.document(words) if words and pooled else None for words in texts]
-            names = [UNDETERMINED if p is None else model.languages[int(p.argmax())] for p in found]
-            scores = [0.0 if p is None else min(1.0, float(p.max())) for p in found]
-            yield pa.record_batch(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                names=["doc_id", "lang_pred", "score"],
-            )
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+        for part in parts:
+            found = []
+            for start in range(0, len(part), 500):
+                texts = [LETTERS.findall((t or "").lower()) for t in part.iloc[start : start + 500]]
+                if pooled:
+                    pooled.learn(set().union(*texts))
+                for p in (pooled.document(words) if words and pooled else None for words in texts):
+                    found.append((UNDETERMINED, 0.0) if p is None else (model.languages[int(p.argmax())], min(1.0, float(p.max()))))
+            yield pd.DataFrame(found, columns=["lang", "score"])
+
+    return predict.asNondeterministic()  # keeps filters on the result from reading texts twice
+
+
+def identify(documents: DataFrame, model: ByteTagger | None) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` of each row of ``documents``
+    (``doc_id``, ``text``); see ``language_of``."""
+    found = documents.select("doc_id", language_of(model)(F.col("text")).alias("found"))
+    return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")
