@@ -29,7 +29,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that aren't held out."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(documents.filter(~held_out()).join(labels, "doc_id"))
+    model = toxicity.train(documents, labels.filter(~held_out()))
     return toxicity.score_documents(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -209,14 +209,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.slopes + self.offset, -30, 30)))
 
 
-def train(labelled: DataFrame, documents_per_label: int = 3000) -> ToxicityModel:
-    """Learns the lexicon and how much hits count, from rows with ``doc_id``,
-    ``text`` and ``toxic`` (0 or 1).
+def train(documents: DataFrame, labels: DataFrame, documents_per_label: int = 3000) -> ToxicityModel:
+    """Learns the lexicon and how much hits count, from ``documents``
+    (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``: 0 or 1).
 
     The sample is bounded: about ``documents_per_label`` documents of each
     label.
     """
-    sample = even_sample(labelled.select("doc_id", "text", "toxic"), "toxic", documents_per_label)
+    # Labels are sampled before texts are looked up, so only the sample's size is sent around.
+    chosen = even_sample(labels.select("doc_id", "toxic"), "toxic", documents_per_label)
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     lexicon = learn_lexicon(sample)
     rows = _with_features(sample.select("toxic", "text"), lexicon).toPandas().sort_values(["key", "f0", "f1", "f2"])
     x, y = rows[["f0", "f1", "f2"]].to_numpy(), rows["key"].to_numpy(float)
