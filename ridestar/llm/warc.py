@@ -20,9 +20,8 @@ GAP = "\r\n\r\n"
 RECORD_ID = "urn:x-page:"
 
 
-def payload_digest(payload: Column) -> Column:
-    """SHA-1 in upper-case base32, as archives state it."""
-    digits = F.sha1(payload)
+def base32(digits: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base32, as archives state it."""
     groups = [F.lpad(F.conv(F.substring(digits, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
@@ -39,8 +38,8 @@ def plan_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         "url",
         payload.alias("payload"),
         F.octet_length(payload).cast("long").alias("payload_bytes"),
-        payload_digest(payload).alias("payload_digest"),
-    )
+        F.sha1(payload).alias("sha1"),
+    ).select("page_id", "url", "payload", "payload_bytes", base32(F.col("sha1")).alias("payload_digest"))
     stored = (
         rows.filter(F.col("payload_bytes") >= least_bytes)
         .groupBy("payload_digest", "payload_bytes")
@@ -131,8 +130,8 @@ def find_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     narrow = chunks.select(
         "file", "split", "piece", "size", "total", "whole", "header", "http",
         F.octet_length("payload").cast("long").alias("stored_bytes"),
-        payload_digest(F.col("payload")).alias("stored_digest"),
-    ).checkpoint()
+        F.sha1("payload").alias("sha1"),
+    ).withColumn("stored_digest", base32(F.col("sha1"))).drop("sha1").checkpoint()
     splits = narrow.groupBy("file", "split").agg(F.sum("size").alias("bytes"))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file", "split", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("base"))
@@ -146,11 +145,40 @@ def find_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         .drop("inside", "base")
         .checkpoint()
     )
-    return placed, reachable(
-        placed.filter("start >= 0 and total is not null").select(
-            "file", "start", (F.col("start") + F.col("total")).alias("next")
-        )
+    candidates = placed.filter("start >= 0 and total is not null").select(
+        "file", "split", "start", (F.col("start") + F.col("total")).alias("next")
+    )
+    return placed, true_starts(candidates)
+
+
+def true_starts(candidates: DataFrame) -> DataFrame:
+    """(file, start) of the candidates that are records.
+
+    Within a split, candidates that follow each other without a gap form a
+    stretch: whatever reaches one of them reaches all behind it, and they leave
+    by the same successor.  So pointers need only jump from stretch to stretch.
+    """
+    order = Window.partitionBy("file", "split").orderBy("start")
+    follows = F.lag("next").over(order) == F.col("start")
+    stretches = (
+        candidates.withColumn("head", F.when(F.coalesce(follows, F.lit(False)), None).otherwise(F.col("start")))
+        .withColumn("stretch", F.last("head", ignorenulls=True).over(order))
+        .select("file", "stretch", "start", "next")
+        .checkpoint()
+    )
+    exits = stretches.groupBy("file", "stretch").agg(F.max_by("next", "start").alias("entry"))
+    entered = stretches.select("file", F.col("start").alias("entry"), F.col("stretch").alias("next"))
+    links = exits.join(entered, ["file", "entry"], "left").checkpoint()
+    reached = reachable(links.select("file", F.col("stretch").alias("start"), "next")).withColumnRenamed("start", "stretch")
+    entries = (
+        links.join(reached, ["file", "stretch"])
+        .filter("next is not null")
+        .select("file", F.col("next").alias("stretch"), "entry")
+        .unionByName(reached.filter("stretch = 0").withColumn("entry", F.col("stretch")))
+        .groupBy("file", "stretch")
+        .agg(F.min("entry").alias("entry"))
     )
+    return stretches.join(entries, ["file", "stretch"]).filter("start >= entry").select("file", "start")
 
 
 def reachable(candidates: DataFrame) -> DataFrame:
@@ -231,7 +259,7 @@ def _assemble(spark: SparkSession, path: str, chunks: DataFrame, starts: DataFra
         F.expr(f"substring(block, length(http) + {len(GAP) + 1}, length(block) - length(http) - {2 * len(GAP)})"),
     )
     return filled.withColumn("stored_bytes", F.octet_length("payload").cast("long")).withColumn(
-        "stored_digest", payload_digest(F.col("payload"))
+        "stored_digest", base32(F.sha1("payload"))
     ).select(*broken.columns)
 
 
