@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Deletes a folder.  Only for folders that the caller made in the same run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Number of data files (not markers or checksums) under a path table."""
     jvm = spark.sparkContext._jvm
