@@ -10,7 +10,8 @@ runs whose phrase recurs in another document go on.  Runs that are equal as a
 whole are settled by the smallest document that has them; where runs share a
 phrase but differ around it, each distinct run is compared window by window.
 
-Runs and windows are compared by 128 bits of hash.
+Runs and windows are compared by 128 bits of hash: 64 of their phrase, and 64
+of all their words.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 
 from ridestar.config import checkpoint_root, fresh_dir
 from ridestar.llm.words import split_bytes
+from ridestar.sources.tables import delete_path
 
 WINDOW = 50
 PHRASE = 8
-# Odd factors of two polynomial hashes, and their inverses modulo 2**64.
+# Odd factors of two polynomial hashes (of phrases, and of runs and windows), and their inverses modulo 2**64.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 INVERSES = tuple(pow(f, -1, 1 << 64) for f in FACTORS)
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -54,27 +56,27 @@ class Hashed:
             self.sums.append(np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.codes[:, i] * _powers(FACTORS[i], len(words)), dtype=np.uint64)]))
             self.shifts.append(_powers(INVERSES[i], len(words) + 1))
 
-    def stretch(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """128 bits for the words from each ``first`` up to ``end``."""
-        return tuple(((s[end] - s[first]) * p[first]).view(np.int64) for s, p in zip(self.sums, self.shifts))
+    def stretch(self, first: np.ndarray, end: np.ndarray, kind: int = 1) -> np.ndarray:
+        """A hash of the words from each ``first`` up to ``end``."""
+        return ((self.sums[kind][end] - self.sums[kind][first]) * self.shifts[kind][first]).view(np.int64)
 
     def runs(self) -> tuple[np.ndarray, ...]:
-        """(phrase, hash, hash, first window, number of windows) of each run."""
+        """(phrase, hash, first window, number of windows) of each run."""
         n = len(self.codes)
         at = np.arange(n - PHRASE + 1)
-        phrase = self.stretch(at, at + PHRASE)[0].view(np.uint64)
+        phrase = self.stretch(at, at + PHRASE, 0).view(np.uint64)
         order = phrase * np.uint64(0xBF58476D1CE4E5B9)
         order ^= order >> np.uint64(32)
         inside = np.lib.stride_tricks.sliding_window_view(order, WINDOW - PHRASE + 1)
         picked = inside.argmin(axis=1) + np.arange(len(inside))
         first = np.flatnonzero(np.concatenate([[True], picked[1:] != picked[:-1]]))
         count = np.diff(np.append(first, len(picked)))
-        return phrase[picked[first]].view(np.int64), *self.stretch(first, first + count + WINDOW - 1), first, count
+        return phrase[picked[first]].view(np.int64), self.stretch(first, first + count + WINDOW - 1), first, count
 
 
 def find_runs(documents: DataFrame) -> DataFrame:
     """The runs of every document with at least ``WINDOW`` words."""
-    names = ["doc_id", "phrase", "h1", "h2", "first", "count"]
+    names = ["doc_id", "phrase", "hash", "first", "count"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
@@ -90,65 +92,74 @@ def find_runs(documents: DataFrame) -> DataFrame:
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)], names=names)
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+    found = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         rows, ", ".join(f"{n} long" for n in names)
     )
+    # One column for the place keeps the many rows small when they are shuffled.
+    return found.select("doc_id", "phrase", "hash", (F.col("first") * WINDOW + F.col("count")).alias("place"))
+
+
 
 
 def compare_windows(documents: DataFrame, runs: DataFrame) -> DataFrame:
-    """(h1, h2, offset) of the windows, counted within their run, that a
-    smaller document has too.  ``runs`` has ``doc_id``, ``h1``, ``h2``, ``first`` and ``count``."""
-    names = ["doc_id", "h1", "h2", "offset", "w1", "w2"]
+    """(phrase, hash, offset) of the windows, counted within their run, that a
+    smaller document has too.  ``runs`` has ``doc_id``, ``phrase``, ``hash`` and ``place``."""
+    names = ["doc_id", "phrase", "hash", "offset", "window"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 100) for b in batches for i in range(0, len(b), 100)):
             found = []
             for doc, text, own in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 hashed = Hashed(split_bytes(text), {})
-                h1, h2, first, count = np.array([list(r.values()) for r in own], np.int64).T
+                phrase, run, place = np.array([list(r.values()) for r in own], np.int64).T
+                first, count = place // WINDOW, place % WINDOW
                 offset = np.concatenate([np.arange(c) for c in count])
                 start = np.repeat(first, count) + offset
-                windows = hashed.stretch(start, start + WINDOW)
-                found.append((np.full(len(offset), doc), np.repeat(h1, count), np.repeat(h2, count), offset, *windows))
+                found.append((np.full(len(offset), doc), np.repeat(phrase, count), np.repeat(run, count), offset, hashed.stretch(start, start + WINDOW)))
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], names=names)
 
-    own = runs.groupBy("doc_id").agg(F.collect_list(F.struct("h1", "h2", "first", "count")).alias("runs"))
-    windows = (
+    own = runs.groupBy("doc_id").agg(F.collect_list(F.struct("phrase", "hash", "place")).alias("runs"))
+    windows, _ = _stored(
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
         .join(own, "doc_id")
-        .mapInArrow(rows, ", ".join(f"{n} long" for n in names))
-        .checkpoint()
+        .mapInArrow(rows, ", ".join(f"{n} long" for n in names)),
+        "windows",
     )
-    earliest = windows.groupBy("w1", "w2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    return windows.join(earliest, ["w1", "w2"]).filter("doc_id > low").select("h1", "h2", "offset")
+    earliest = windows.groupBy("phrase", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    later = windows.join(earliest.select("phrase", "window", "low"), ["phrase", "window"]).filter("doc_id > low")
+    return later.select("phrase", "hash", "offset")
+
+
+def _stored(rows: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The rows as a table in the shared folder, which takes less room than a checkpoint, and its path."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path), path
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``cuts`` of the documents that repeat an earlier one: the
     stretches to remove, as an array of (first word, end)."""
-    spark = documents.sparkSession
-    checkpoint_root(spark)
-    path = fresh_dir(spark, "runs")
-    find_runs(documents).write.parquet(path)
-    runs = spark.read.parquet(path)
-    recurring = runs.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    runs = runs.join(recurring.select("phrase"), "phrase", "left_semi").checkpoint()
-
-    distinct = (
-        runs.groupBy("phrase", "h1", "h2")
-        .agg(F.min(F.struct("doc_id", "first", "count")).alias("source"))
-        .select("phrase", "h1", "h2", "source.*")
-        .checkpoint()
+    checkpoint_root(documents.sparkSession)
+    every, path = _stored(find_runs(documents), "runs")
+    recurring = every.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    runs, _ = _stored(every.join(recurring.select("phrase"), "phrase", "left_semi"), "recurring-runs")
+    delete_path(documents.sparkSession, path)
+
+    distinct, _ = _stored(
+        runs.groupBy("phrase", "hash").agg(F.min(F.struct("doc_id", "place")).alias("source")).select("phrase", "hash", "source.*"),
+        "distinct-runs",
     )
     differing = distinct.groupBy("phrase").count().filter("count > 1").select("phrase")
-    shared = compare_windows(documents, distinct.join(differing, "phrase", "left_semi").drop("phrase"))
-    partly = shared.groupBy("h1", "h2").agg(F.collect_set("offset").alias("offsets"))
+    shared = compare_windows(documents, distinct.join(differing, "phrase", "left_semi"))
+    partly = shared.groupBy("phrase", "hash").agg(F.collect_set("offset").alias("offsets"))
 
-    sources = distinct.select("h1", "h2", F.col("doc_id").alias("source_id")).join(partly, ["h1", "h2"], "left")
-    whole = F.array(F.struct(F.col("first").alias("first"), (F.col("first") + F.col("count") + WINDOW - 1).alias("end")))
-    some = F.transform("offsets", lambda o: F.struct((F.col("first") + o).alias("first"), (F.col("first") + o + WINDOW).alias("end")))
+    sources = distinct.select("phrase", "hash", F.col("doc_id").alias("source_id")).join(partly, ["phrase", "hash"], "left")
+    first, count = F.expr(f"place div {WINDOW}"), F.expr(f"place % {WINDOW}")
+    whole = F.array(F.struct(first.alias("first"), (first + count + WINDOW - 1).alias("end")))
+    some = F.transform("offsets", lambda o: F.struct((first + o).alias("first"), (first + o + WINDOW).alias("end")))
     return (
-        runs.join(sources, ["h1", "h2"])
+        runs.join(sources, ["phrase", "hash"])
         .select("doc_id", F.when(F.col("doc_id") > F.col("source_id"), whole).otherwise(some).alias("cuts"))
         .filter("cuts is not null")
         .groupBy("doc_id")
