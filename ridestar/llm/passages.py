@@ -188,15 +188,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     ``n_removed``, the number of words cut.
 
     ``documents`` has ``doc_id`` (an integer, not null), ``text`` and any other
-    columns, which stay as they are.  All other text stays as it is, white space
+    columns, which stay as they are, but for an earlier ``n_removed``.  All other text stays as it is, white space
     included; a text cut to nothing is empty, a null text stays null.  Texts
     under ``WINDOW`` words lose nothing.  Rows that share a ``doc_id`` and text are
     one document, so repeated rows are all kept.  An empty table gives an empty result.
     """
-    repeats = find_repeats(documents).select(F.col("doc_id").alias("_repeat_id"), "cuts")
-    columns = documents.columns
+    repeats = find_repeats(documents).select(F.col("doc_id").alias("_repeat_id"), F.col("cuts").alias("_cuts"))
+    columns = [c for c in documents.columns if c != "n_removed"]
     joined = documents.join(repeats, F.col("doc_id") == F.col("_repeat_id"), "left").select(
-        *[F.col(f"`{c}`").cast("binary") if c == "text" else F.col(f"`{c}`") for c in columns], F.col("cuts").alias("_cuts")
+        *[F.col(f"`{c}`").cast("binary") if c == "text" else F.col(f"`{c}`") for c in columns], "_cuts"
     )
     schema = documents.select(*[f"`{c}`" for c in columns]).withColumn("_removed", F.lit(0).cast("long")).schema
     text_at = columns.index("text")
