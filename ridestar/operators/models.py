@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestar.functions import dates
@@ -83,9 +83,10 @@ def cancellation_model(silver: DataFrame) -> DataFrame:
     """Chance of cancellation from booking-time fields.
 
     Trained on finished trips (completed or cancelled) with logistic
-    regression over source and destination city, UTC hour, weekday,
-    payment method and distance.  Returns one row per held-out trip:
-    trip_id, cancelled (the outcome, 0/1) and cancel_probability.
+    regression over source and destination city, UTC hour, weekday
+    and payment method.  Distance is left out: it is only known after the ride
+    and 0 for cancelled trips.  Returns one row per held-out trip: trip_id,
+    cancelled (the outcome, 0/1) and cancel_probability.
     """
     status = F.lower(trim_spaces("trip_status"))
     base = trip_features(
@@ -95,7 +96,7 @@ def cancellation_model(silver: DataFrame) -> DataFrame:
     pipeline = Pipeline(
         stages=_categorical(cats)
         + [
-            VectorAssembler(inputCols=["f_distance"] + [f"{c}_vec" for c in cats], outputCol="features"),
+            VectorAssembler(inputCols=[f"{c}_vec" for c in cats], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30),
         ]
     )
@@ -132,7 +133,9 @@ def driver_rating_prediction(silver: DataFrame, ratings: DataFrame) -> DataFrame
         .groupBy("trip_id")
         .agg(F.avg("driver_rating").alias("driver_rating"))
     )
-    per_trip = trips.dropDuplicates(["trip_id"]).join(rated, "trip_id", "left")
+    # Of several versions of a trip always the same one, so that reruns agree.
+    version = F.row_number().over(Window.partitionBy("trip_id").orderBy(F.xxhash64(*trips.columns)))
+    per_trip = trips.withColumn("_version", version).filter("_version = 1").drop("_version").join(rated, "trip_id", "left")
     train = per_trip.filter(is_training() & F.col("driver_rating").isNotNull())
     prior = train.agg(F.avg("driver_rating")).first()[0] or 3.0
     driver_mean = train.groupBy("driver_id").agg(F.avg("driver_rating").alias("f_driver_mean"))
@@ -170,33 +173,42 @@ def hourly_counts(silver: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(silver: DataFrame, horizon_start=None, weeks: int = 4) -> DataFrame:
+def demand_forecast(silver: DataFrame, horizon_start=None) -> DataFrame:
     """Next week's hourly trips per source city, by seasonal averaging.
 
-    The forecast for an hour of the coming week is the mean count of the
-    same weekday and hour over the last ``weeks`` weeks; hours without
-    trips count as zero (they add nothing to the sum).  The week starts at
-    ``horizon_start`` (default: midnight UTC after the last trip start).
-    Returns source_city, forecast_hour, forecast_trips for every
-    (city, hour) with any history.
+    The forecast for an hour of the coming week is the mean count of the same
+    weekday and hour over all weeks since the city's first trip; hours without
+    trips count as zero.  The week starts at ``horizon_start`` (default:
+    midnight UTC after the last trip start).  Returns source_city,
+    forecast_hour and forecast_trips: 168 rows for every city with a trip before then.
     """
     counts = hourly_counts(silver)
-    if horizon_start is None:
-        last = counts.agg(F.max("hour")).first()[0]
-        if last is None:
+    last = F.lit(horizon_start) if horizon_start is not None else None
+    if last is None:
+        found = counts.agg(F.max("hour")).first()[0]
+        if found is None:
             return counts.select(
                 "source_city", F.col("hour").alias("forecast_hour"), F.lit(0.0).alias("forecast_trips")
             ).limit(0)
-        horizon = F.date_add(dates.utc_date(F.lit(last)), 1)
-    else:
-        horizon = dates.utc_date(F.lit(horizon_start))
-    h0 = F.to_timestamp(horizon)
-    hist = counts.filter((F.col("hour") >= h0 - F.expr(f"INTERVAL {7 * weeks} DAYS")) & (F.col("hour") < h0))
-    slot_days = F.pmod(F.datediff(dates.utc_date("hour"), horizon), F.lit(7))
-    slots = hist.groupBy(
-        "source_city", slot_days.alias("day"), dates.utc_hour("hour").alias("hod")
-    ).agg((F.sum("trips") / F.lit(float(weeks))).alias("forecast_trips"))
-    target = F.timestamp_seconds(
-        F.unix_seconds(h0) + F.col("day") * F.lit(86400) + F.col("hod") * F.lit(3600)
+        last = F.date_add(dates.utc_date(F.lit(found)), 1)
+    horizon = dates.utc_date(last.cast("timestamp")) if horizon_start is not None else last
+    day = F.datediff(dates.utc_date("hour"), horizon)
+    by_hour = (
+        counts.withColumn("day", day)
+        .filter("day < 0")
+        .groupBy("source_city", F.pmod("day", F.lit(7)).alias("weekday"), dates.utc_hour("hour").alias("hod"))
+        .agg(F.sum("trips").alias("trips"), F.min("day").alias("first_day"))
+    )
+    slot = lambda weekday, hod: (weekday * 24 + hod).cast("int")
+    per_city = by_hour.groupBy("source_city").agg(
+        F.ceil(-F.min("first_day") / 7).alias("weeks"),
+        F.map_from_entries(F.collect_list(F.struct(slot(F.col("weekday"), F.col("hod")), "trips"))).alias("trips"),
+    )
+    midnight = F.unix_seconds(F.to_timestamp(F.concat(horizon.cast("string"), F.lit(" 00:00:00 UTC")), "yyyy-MM-dd HH:mm:ss z"))
+    return per_city.select(
+        "source_city", "weeks", "trips", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("hour")
+    ).select(
+        "source_city",
+        F.timestamp_seconds(midnight + F.col("hour") * 3600).alias("forecast_hour"),
+        (F.coalesce(F.try_element_at("trips", F.col("hour")), F.lit(0)) / F.col("weeks")).cast("double").alias("forecast_trips"),
     )
-    return slots.select("source_city", target.alias("forecast_hour"), "forecast_trips")

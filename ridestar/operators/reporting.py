@@ -10,8 +10,14 @@ from ridestar.schemas import RUN_STATUS_SCHEMA
 
 
 def run_status_fields(body: F.Column) -> F.Column:
-    """The run-status JSON object as a struct; invalid JSON gives all nulls."""
-    return F.from_json(body, RUN_STATUS_SCHEMA, {"mode": "PERMISSIVE"})
+    """The run-status JSON object as a struct; invalid JSON gives nulls.
+
+    Single quotes, ``NaN`` and text behind the object are invalid.  The last
+    shows when the body is put into an array, which must then hold one value.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.when(one_value, body), RUN_STATUS_SCHEMA, strict)
 
 
 def run_status_messages(requests: DataFrame, payload_col: str = "body") -> DataFrame:

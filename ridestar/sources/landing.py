@@ -24,7 +24,8 @@ from ridestar.functions.dates import parse_iso_timestamp
 from ridestar.schemas import RATING_SCHEMA, TRIP_SCHEMA
 
 # A whole double-quoted field (doubled quotes inside) at field boundaries.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*"(?=,|$)'
+# Possessive, so that a field of any length matches without backtracking.
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 _DECIMAL_INT = r"^[+-]?[0-9]+$"
 
 
@@ -136,9 +137,9 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every non-empty line of the feed's files, parsed.
 
     Columns: source_file, line_no, landed_at, line, the feed's typed columns
-    and ``reason`` (null for an accepted line; the header line itself is
-    not returned).  A file whose first non-empty line is not the expected
-    header has every line rejected.  Lines are split once by Spark's CSV
+    and ``reason`` (null for an accepted line; a valid header line is not
+    returned).  A file whose first non-empty line is not the expected header
+    has every line rejected, that one included.  Lines are split once by Spark's CSV
     parser; field count and quoting are checked on the line's skeleton.
     """
     rows = feed_lines(lines, feed)
@@ -146,7 +147,7 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     n = len(feed.columns)
     split = (
         rows.join(headers, "file_name")
-        .filter(F.col("line_no") != F.col("header_no"))
+        .filter((F.col("line_no") != F.col("header_no")) | ~F.col("header_ok"))
         .withColumn("skeleton", csv_skeleton(F.col("text")))
         .select(
             F.col("file_name").alias("source_file"),

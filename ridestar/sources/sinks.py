@@ -1,29 +1,50 @@
 """Writers of path tables and catalog tables.
 
 Plain Parquet (or ORC, CSV, ...) has no transaction log, so a write that
-must leave the old table intact when it fails is staged first: the new rows
-are computed and written to a fresh staging folder, and only then copied
-over the table.  A failure while computing leaves the table untouched.  The
-staging folder is removed afterwards; it is the only thing these writers
-delete themselves (Spark's overwrite mode replaces the target's contents).
+must leave the old table intact when it fails is staged: the new rows are
+written once, to a fresh folder beside the table, and take its place by
+rename.  The old table is set aside by rename first, put back if the swap
+fails, and deleted once the new one stands.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.config import fresh_dir
-from ridestar.sources.tables import path_exists, scan_layer
+from ridestar.sources.tables import delete_path, path_exists, scan_layer
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+def _rename(spark: SparkSession, source: str, target: str) -> None:
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(jpath, True)
+    source_path, target_path = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = source_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source_path, target_path):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def swap_in(spark: SparkSession, stage: str, path: str) -> None:
+    """Puts the table in ``stage`` in the place of the one in ``path``.
+
+    If a step fails, the old table is back in its place, or, should even that
+    fail, complete in the folder that the error names.
+    """
+    aside = f"{path.rstrip('/')}-replaced-{uuid.uuid4().hex[:12]}"
+    existed = path_exists(spark, path)
+    if existed:
+        _rename(spark, path, aside)
+    try:
+        _rename(spark, stage, path)
+    except Exception as error:
+        if existed:
+            error.add_note(f"the old table is put back from {aside}")
+            _rename(spark, aside, path)
+        raise
+    if existed:
+        delete_path(spark, aside)
 
 
 def overwrite(
@@ -35,39 +56,39 @@ def overwrite(
 ) -> None:
     """Replaces a path table's rows.
 
-    ``num_files`` caps the number of data files (the layers are written as
-    one file by default in the source system); without it the output is
+    ``num_files`` is the number of data files; without it the output is
     written as the tasks produce it: one file per task, so file sizes follow
-    the input splits and no shuffle is added.  ``staged`` first writes
-    the rows elsewhere so a failure cannot leave the table half-replaced.
+    the input splits and no shuffle is added.  ``staged`` keeps the old table
+    until the new one is complete, so no failure can cost it; the new rows may
+    then be read from the table itself.
     """
     spark = df.sparkSession
-    if staged:
-        stage = fresh_dir(spark, "staging")
-        _write(df, stage, fmt, num_files)
-        try:
-            _write(scan_layer(spark, stage, fmt), path, fmt, num_files)
-        finally:
-            _remove_own_folder(spark, stage)
-    else:
+    if not staged:
         _write(df, path, fmt, num_files)
+        return
+    stage = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex[:12]}"
+    try:
+        _write(df, stage, fmt, num_files)
+        swap_in(spark, stage, path)
+    finally:
+        if path_exists(spark, stage):
+            delete_path(spark, stage)
 
 
 def _write(df: DataFrame, path: str, fmt: str, num_files: int | None) -> None:
     if num_files is not None:
         if num_files < 1:
             raise ValueError("num_files must be at least 1")
-        out = df.repartition(num_files)
-    else:
-        out = df
-    out.write.format(fmt).mode("overwrite").save(path)
+        df = df.repartition(num_files)
+    df.write.format(fmt).mode("overwrite").save(path)
 
 
 def overwrite_compacted(
     df: DataFrame, path: str, num_files: int | None = None, fmt: str = "parquet"
 ) -> None:
-    """Replaces a path table with at most ``num_files`` data files."""
-    overwrite(df, path, fmt=fmt, num_files=num_files)
+    """Replaces a path table with ``num_files`` data files; without a number,
+    with files of even size, as many as the rows need."""
+    overwrite(df if num_files else df.hint("rebalance"), path, fmt=fmt, num_files=num_files)
 
 
 def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
