@@ -10,7 +10,7 @@ versions of a trip fall on the same side.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridestar.config import fresh_dir
 from ridestar.functions import dates
 from ridestar.functions.text import trim_spaces
 from ridestar.operators.layers import exact_repeats_once
@@ -100,7 +101,11 @@ def cancellation_model(silver: DataFrame) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30),
         ]
     )
-    model = pipeline.fit(base.filter(is_training()))
+    # A fitted model carries its training summary and with it the session, which
+    # can't be sent to executors once it has observed a write.  A stored one doesn't.
+    path = fresh_dir(silver.sparkSession, "cancellation-model")
+    pipeline.fit(base.filter(is_training())).save(path)
+    model = PipelineModel.load(path)
     scored = model.transform(base.filter(~is_training()))
     return scored.select(
         "trip_id",
