@@ -3,15 +3,20 @@
 A window is ``WINDOW`` consecutive words.  A window that also occurs in a
 document with a smaller id is removed, from every later document.
 
-Few rows stand for all windows.  Each window picks one phrase of ``PHRASE``
-words inside it, the one with the smallest hash, so equal windows pick equal
-phrases.  Neighbouring windows mostly pick the same one and form a run.  Only
-runs whose phrase recurs in another document go on.  Runs that are equal as a
-whole are settled by the smallest document that has them; where runs share a
-phrase but differ around it, each distinct run is compared window by window.
-
-Runs and windows are compared by 128 bits of hash: 64 of their phrase, and 64
-of all their words.
+First, recurring passages are confirmed.  Each window picks one phrase of
+``PHRASE`` words inside it, the one with the smallest hash, so equal windows
+pick equal phrases.  Neighbouring windows mostly pick the same one and form a
+run.  Only runs whose phrase recurs in another document go on.  Runs that are
+equal as a whole are settled by the smallest document that has them; where runs
+share a phrase but differ around it, each distinct run is compared window by
+window.  Runs and windows are compared by 128 bits of hash: 64 of their phrase,
+and 64 of all their words.
+
+Then every document is streamed through an Aho-Corasick automaton that locates
+the passages in its words.  Documents are dealt into shards of about
+``SHARD_BYTES`` of text.  A shard's automaton holds the confirmed passages that
+its own documents have, each once, so each document meets one small automaton
+however large the corpus is.
 """
 
 from __future__ import annotations
@@ -20,9 +25,10 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestar.config import checkpoint_root, fresh_dir
@@ -31,6 +37,9 @@ from ridestar.sources.tables import delete_path
 
 WINDOW = 50
 PHRASE = 8
+# Text in one shard, and words of passages in one automaton: a shard with more, such as one very long text, takes several.
+SHARD_BYTES = 2_000_000
+AUTOMATON_WORDS = 1_000_000
 # Odd factors of two polynomial hashes (of phrases, and of runs and windows), and their inverses modulo 2**64.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 INVERSES = tuple(pow(f, -1, 1 << 64) for f in FACTORS)
@@ -99,8 +108,6 @@ def find_runs(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", "phrase", "hash", (F.col("first") * WINDOW + F.col("count")).alias("place"))
 
 
-
-
 def compare_windows(documents: DataFrame, runs: DataFrame) -> DataFrame:
     """(phrase, hash, offset) of the windows, counted within their run, that a
     smaller document has too.  ``runs`` has ``doc_id``, ``phrase``, ``hash`` and ``place``."""
@@ -137,9 +144,19 @@ def _stored(rows: DataFrame, name: str) -> tuple[DataFrame, str]:
     return rows.sparkSession.read.parquet(path), path
 
 
-def find_repeats(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``cuts`` of the documents that repeat an earlier one: the
-    stretches to remove, as an array of (first word, end)."""
+def shard_of(doc_id: str, shards: int) -> Column:
+    """The shard of a document."""
+    return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(shards))
+
+
+def confirm_passages(documents: DataFrame, shards: int) -> DataFrame:
+    """The passages to look for in each shard.
+
+    A passage is given by one place where the shard has it: ``doc_id``,
+    ``first`` word, and the ``offsets`` of its windows from there (null: the
+    first ``count``).  It repeats an earlier document in every document from
+    ``least_id`` on.
+    """
     checkpoint_root(documents.sparkSession)
     every, path = _stored(find_runs(documents), "runs")
     recurring = every.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
@@ -154,26 +171,73 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     shared = compare_windows(documents, distinct.join(differing, "phrase", "left_semi"))
     partly = shared.groupBy("phrase", "hash").agg(F.collect_set("offset").alias("offsets"))
 
-    sources = distinct.select("phrase", "hash", F.col("doc_id").alias("source_id")).join(partly, ["phrase", "hash"], "left")
-    first, count = F.expr(f"place div {WINDOW}"), F.expr(f"place % {WINDOW}")
-    whole = F.array(F.struct(first.alias("first"), (first + count + WINDOW - 1).alias("end")))
-    some = F.transform("offsets", lambda o: F.struct((first + o).alias("first"), (first + o + WINDOW).alias("end")))
-    return (
-        runs.join(sources, ["phrase", "hash"])
-        .select("doc_id", F.when(F.col("doc_id") > F.col("source_id"), whole).otherwise(some).alias("cuts"))
-        .filter("cuts is not null")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
+    # A shard's largest document with a run stands for all of them there.
+    in_shards = (
+        runs.groupBy(shard_of("doc_id", shards).alias("shard"), "phrase", "hash")
+        .agg(F.max(F.struct("doc_id", "place")).alias("sample"))
+        .select("shard", "phrase", "hash", "sample.*")
+    )
+    whole = in_shards.join(distinct.select("phrase", "hash", F.col("doc_id").alias("source_id")), ["phrase", "hash"]).filter("doc_id > source_id")
+    some = distinct.join(partly, ["phrase", "hash"]).withColumn("shard", shard_of("doc_id", shards))
+    place = [F.expr(f"place div {WINDOW}").alias("first"), F.expr(f"place % {WINDOW}").alias("count")]
+    return whole.select("shard", "doc_id", *place, F.lit(None).cast("array<long>").alias("offsets"), (F.col("source_id") + 1).alias("least_id")).union(
+        some.select("shard", "doc_id", *place, "offsets", F.col("doc_id").alias("least_id"))
     )
 
 
-def without(text: bytes, cuts: list[dict]) -> tuple[bytes, int]:
+class Automaton:
+    """Finds passages in documents, word by word.
+
+    Each word of a passage is written as two characters, so that no node of the
+    automaton has many branches; other words are two spaces.
+    """
+
+    def __init__(self, passages: list[tuple[list[bytes], int]]):
+        self.codes: dict[bytes, str] = {}
+        least: dict[str, int] = {}
+        for words, least_id in passages:
+            for word in words:
+                if word not in self.codes:
+                    high, low = divmod(len(self.codes), 256)
+                    self.codes[word] = chr(0x10000 + high) + chr(0x100 + low)
+            key = "".join(map(self.codes.__getitem__, words))
+            least[key] = min(least_id, least.get(key, least_id))
+        self.automaton = ahocorasick.Automaton()
+        for key, least_id in least.items():
+            self.automaton.add_word(key, (len(key) // 2, least_id))
+        self.automaton.make_automaton()
+
+    def find(self, doc_id: int, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """(first word, end) of every passage in the document that an earlier one has."""
+        code = self.codes.get
+        for last, (length, least_id) in self.automaton.iter("".join([code(word, "  ") for word in words])):
+            if doc_id >= least_id:
+                end = (last + 1) // 2
+                yield end - length, end
+
+
+def compile_automata(texts: dict[int, list[bytes]], passages: pa.Table) -> Iterator[Automaton]:
+    """Automata of a shard's passages, whose words are read from its documents."""
+    found, size = [], 0
+    for doc_id, first, count, offsets, least_id in zip(*(passages[c].to_pylist() for c in ("doc_id", "first", "count", "offsets", "least_id"))):
+        at = np.arange(count) if offsets is None else np.sort(offsets)
+        for windows in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
+            found.append((texts[doc_id][first + windows[0] : first + windows[-1] + WINDOW], least_id))
+            size += len(found[-1][0])
+        if size > AUTOMATON_WORDS:
+            yield Automaton(found)
+            found, size = [], 0
+    if found:
+        yield Automaton(found)
+
+
+def without(text: bytes, cuts: list[tuple[int, int]]) -> tuple[bytes, int]:
     """The text without the words that ``cuts`` cover, each with the white space behind it, and their number."""
     words = [m.start() for m in WORD_BYTES.finditer(text)] + [len(text)]
     gone = np.zeros(len(words), np.int64)
-    for cut in cuts:
-        gone[cut["first"]] += 1
-        gone[cut["end"]] -= 1
+    for first, end in cuts:
+        gone[first] += 1
+        gone[end] -= 1
     gone = np.cumsum(gone) > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[:-1], [False]]).astype(np.int8)))
     kept, at = [], 0
@@ -193,25 +257,32 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     under ``WINDOW`` words lose nothing.  Rows that share a ``doc_id`` and text are
     one document, so repeated rows are all kept.  An empty table gives an empty result.
     """
-    repeats = find_repeats(documents).select(F.col("doc_id").alias("_repeat_id"), F.col("cuts").alias("_cuts"))
-    columns = [c for c in documents.columns if c != "n_removed"]
-    joined = documents.join(repeats, F.col("doc_id") == F.col("_repeat_id"), "left").select(
-        *[F.col(f"`{c}`").cast("binary") if c == "text" else F.col(f"`{c}`") for c in columns], "_cuts"
-    )
-    schema = documents.select(*[f"`{c}`" for c in columns]).withColumn("_removed", F.lit(0).cast("long")).schema
-    text_at = columns.index("text")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 + size // SHARD_BYTES
+    passages = confirm_passages(documents, shards)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
-            texts, removed = [], []
-            for text, cuts in zip(batch.column(text_at), batch.column(len(columns))):
-                kept, n = text.as_py(), 0
-                if kept and cuts.is_valid:
-                    kept, n = without(kept, cuts.as_py())
-                texts.append(kept)
-                removed.append(n)
-            arrays = list(batch.columns[: len(columns)])
-            arrays[text_at] = pa.array(texts, pa.binary()).cast(pa.string())
-            yield pa.record_batch([*arrays, pa.array(removed, pa.int64())], names=[*columns, "_removed"])
-
-    return joined.mapInArrow(cut, schema).withColumnRenamed("_removed", "n_removed")
+    # Numbered names cannot clash with those of the columns added here.
+    columns = [c for c in documents.columns if c != "n_removed"]
+    names = [f"c{i}" for i in range(len(columns))]
+    id_at, text_at = names[columns.index("doc_id")], columns.index("text")
+    numbered = documents.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(columns, names)])
+    schema = numbered.withColumn("n_removed", F.lit(0).cast("long")).schema
+    dealt = numbered.withColumn(names[text_at], F.col(names[text_at]).cast("binary")).withColumn("shard", shard_of(id_at, shards))
+
+    def cut(rows: pa.Table, own: pa.Table) -> pa.Table:
+        ids, texts = rows[id_at].to_pylist(), rows[names[text_at]].to_pylist()
+        removed = [0] * len(ids)
+        if len(own):
+            words = {i: split_bytes(text) for i, text in zip(ids, texts)}
+            cuts: dict[int, list[tuple[int, int]]] = {i: [] for i in words}
+            for automaton in compile_automata(words, own):
+                for i, found in cuts.items():
+                    found.extend(automaton.find(i, words[i]))
+            for row, i in enumerate(ids):
+                if cuts[i]:
+                    texts[row], removed[row] = without(texts[row], cuts[i])
+        arrays = [rows[n] for n in names]
+        arrays[text_at] = pa.array(texts, pa.binary()).cast(pa.string())
+        return pa.table([*arrays, pa.array(removed, pa.int64())], names=[*names, "n_removed"])
+
+    return dealt.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(cut, schema).toDF(*columns, "n_removed")
