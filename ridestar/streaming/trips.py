@@ -6,58 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestar.operators.layers import silver_trips
+from ridestar.operators.sql_common import SILVER_TRIPS_SQL
 from ridestar.schemas import TRIP_COLUMNS
 from ridestar.streaming.runner import read_batches, run_available_now, write_batch
 
 
 def row_key(columns: list[str]) -> F.Column:
     """A fingerprint of a whole row, for counting exact repeats once."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), micros), 256)
 
 
 def stream_trips_per_city_window(
-    trips_stream: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    window: str = "15 minutes",
-    watermark: str = "2 hours",
+    trips_stream: DataFrame, out_path: str, checkpoint: str, window: str = "15 minutes"
 ) -> DataFrame:
     """Trips and revenue per cleaned source city in tumbling start windows.
 
-    Exact repeats count once: the stream is grouped by (city, window, row
-    fingerprint), a single stateful step under a watermark ``watermark``
-    behind the largest start seen; rows arriving after the watermark passed
-    their window are dropped.  Each micro-batch's updated keys land in
-    their own folder and the final figures fold them per window.
+    No trip is too late, so no window is ever final.  The stream keeps no
+    state: each micro-batch stores one narrow row per distinct trip row in its
+    own folder, and the figures fold these rows, exact repeats once.
     """
+    spark = trips_stream.sparkSession
     keyed = (
         silver_trips(trips_stream)
         .filter(F.col("trip_start_timestamp").isNotNull())
-        .withColumn("row_key", row_key(TRIP_COLUMNS))
-        .withWatermark("trip_start_timestamp", watermark)
-        .groupBy("source_city", F.window("trip_start_timestamp", window).alias("w"), "row_key")
-        .agg(F.max("total_fare").alias("fare"))
-        .select("source_city", F.col("w.start").alias("window_start"), "row_key", "fare")
+        .select(
+            "source_city",
+            F.window("trip_start_timestamp", window).start.alias("window_start"),
+            row_key(TRIP_COLUMNS).alias("row_key"),
+            F.col("total_fare").alias("fare"),
+        )
     )
     run_available_now(
-        keyed,
-        "stream_trips_per_city_window",
-        checkpoint,
-        lambda df, b: write_batch(df, out_path, b),
-        output_mode="update",
+        keyed, "stream_trips_per_city_window", checkpoint, lambda df, b: write_batch(df.distinct(), out_path, b)
     )
-    spark = trips_stream.sparkSession
     out = read_batches(spark, out_path)
     if out is None:
         return spark.createDataFrame(
             [], "source_city string, window_start timestamp, trips bigint, revenue bigint"
         )
-    rows = out.groupBy("source_city", "window_start", "row_key").agg(F.max("fare").alias("fare"))
-    return rows.groupBy("source_city", "window_start").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("fare").cast("bigint").alias("revenue")
+    return (
+        out.select("source_city", "window_start", "row_key", "fare")
+        .distinct()
+        .groupBy("source_city", "window_start")
+        .agg(F.count(F.lit(1)).alias("trips"), F.coalesce(F.sum("fare"), F.lit(0)).cast("bigint").alias("revenue"))
     )
 
 
+TRIPS_PER_CITY_WINDOW_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ({SILVER_TRIPS_SQL}) WHERE trip_start_timestamp IS NOT NULL)
+SELECT source_city, time_bucket(INTERVAL 15 MINUTE, trip_start_timestamp) AS window_start,
+       count(*) AS trips, CAST(coalesce(sum(total_fare), 0) AS BIGINT) AS revenue
+FROM s GROUP BY 1, 2
+"""
+
+
 def session_gap(gap_minutes: int = 30) -> F.Column:
     """Per-trip session gap: the trip's own duration plus the allowed pause.
 
@@ -152,8 +155,8 @@ def stream_driver_sessions(
 # The batch definition of driver shifts in DuckDB: sort each driver's
 # distinct trips by start; a new shift starts when a trip starts 30 minutes
 # or more after the latest end so far.
-DRIVER_SESSIONS_SQL_TEMPLATE = """
-WITH s AS (SELECT DISTINCT * FROM ({silver}) WHERE driver_id IS NOT NULL AND trip_start_timestamp IS NOT NULL AND trip_end_timestamp IS NOT NULL),
+DRIVER_SESSIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ({SILVER_TRIPS_SQL}) WHERE driver_id IS NOT NULL AND trip_start_timestamp IS NOT NULL AND trip_end_timestamp IS NOT NULL),
 o AS (SELECT *, max(trip_end_timestamp) OVER (PARTITION BY driver_id ORDER BY trip_start_timestamp, trip_end_timestamp
        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM s),
 f AS (SELECT *, CASE WHEN prev_end IS NULL OR trip_start_timestamp >= prev_end + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_s FROM o),
@@ -161,12 +164,3 @@ g AS (SELECT *, sum(new_s) OVER (PARTITION BY driver_id ORDER BY trip_start_time
 SELECT driver_id, min(trip_start_timestamp) AS session_start, max(trip_end_timestamp) AS session_end, count(*) AS trips
 FROM g GROUP BY driver_id, sid
 """
-
-
-def _driver_sessions_sql() -> str:
-    from ridestar.operators.sql_common import SILVER_TRIPS_SQL
-
-    return DRIVER_SESSIONS_SQL_TEMPLATE.format(silver=SILVER_TRIPS_SQL)
-
-
-DRIVER_SESSIONS_SQL = _driver_sessions_sql()
