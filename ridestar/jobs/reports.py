@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridestar.functions import dates, placeholders
 from ridestar.functions.text import canonicalize_values, override_by_key, trim_string_columns
 from ridestar.jobs import common
-from ridestar.operators import layers, metrics, quality, star
+from ridestar.operators import layers, metrics, planning, quality
 from ridestar.schemas import RATING_COLUMNS
 from ridestar.operators.sql_common import SILVER_TRIPS_SQL as _SILVER
 from ridestar.operators.sql_common import utc_date_sql as _d
@@ -234,14 +234,6 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fare_outliers(common.silver(spark, data_dir))
 
 
-# Gold tables computed without publishing -------------------------------------
-
-
-def gold_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    s = common.silver(spark, data_dir)
-    return {name: build(s) for name, build in star.gold_builders().items()}
-
-
 # DuckDB statements of what the jobs above return, over the raw tables.
 
 
@@ -296,3 +288,15 @@ def driver_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdue_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.overdue_payments(common.silver(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.customer_retention(common.trips(spark, data_dir))
+
+
+def peak_rides_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.peak_rides_under_way(common.silver(spark, data_dir))
+
+
+def job_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.job_outages(common.run_notifications(spark, data_dir))

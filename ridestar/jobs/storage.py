@@ -90,6 +90,13 @@ def gold_rating_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(wh.qualified("ride_rating_fact"))
 
 
+def trip_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark)
+    ratings = layers.silver_ratings(common.ratings(spark, data_dir))
+    wh.publish(star.trip_dashboard(common.silver(spark, data_dir), ratings), "trip_dashboard")
+    return spark.table(wh.qualified("trip_dashboard"))
+
+
 def trip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full trip refresh; one row per written table with its row count."""
     wh = Warehouse.fresh(spark, silver_files=_silver_files(spark))
@@ -102,6 +109,14 @@ def rating_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.rating_refresh_report(common.ratings(spark, data_dir), wh)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str, customer_id: int = 7) -> DataFrame:
+    """Builds all tables of both feeds, then erases one customer from them."""
+    wh = Warehouse.fresh(spark, silver_files=_silver_files(spark))
+    refresh.refresh_trips(common.trips(spark, data_dir), wh)
+    refresh.refresh_ratings(common.ratings(spark, data_dir), wh)
+    return refresh.erase_customer(spark, wh, customer_id)
+
+
 def gold_table_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the trip refresh, then reads the trip fact back by its name."""
     wh = Warehouse.fresh(spark, silver_files=_silver_files(spark))

@@ -103,6 +103,43 @@ def fact_rating(silver_ratings: DataFrame) -> DataFrame:
     )
 
 
+def trip_dashboard(silver: DataFrame, ratings: DataFrame, seed: int = DEFAULT_SEED, due_days: int = 7) -> DataFrame:
+    """Each distinct trip row with the details of its customer, driver, payment and ratings.
+
+    Details that follow from the row itself are computed on it.  Only the
+    ratings are looked up, as one row of means per trip, so no trip row is
+    repeated or lost.  Scores outside 1 to 5 are left out one by one.
+    """
+
+    def mean(score: str) -> F.Column:
+        return F.avg(F.when(F.col(score).between(1, 5), F.col(score))).alias(score)
+
+    scores = fact_rating(ratings).distinct().groupBy("trip_id").agg(mean("customer_rating"), mean("driver_rating"))
+    return silver.distinct().join(scores, "trip_id", "left").select(
+        "trip_id",
+        dates.utc_date("trip_start_timestamp").alias("Trip_Date"),
+        "trip_status",
+        "source_city",
+        "destination_city",
+        "total_distance",
+        "total_fare",
+        "delay_start_time_mins",
+        "payment_method",
+        F.col("payment_status").alias("payment_Status"),
+        dates.due_date("trip_start_timestamp", due_days).alias("Due_Date"),
+        "customer_id",
+        "customer_name",
+        placeholders.customer_age("customer_id", seed).alias("customer_age"),
+        placeholders.customer_gender("customer_id").alias("customer_gender"),
+        "driver_id",
+        "driver_name",
+        placeholders.driver_age("driver_id", seed).alias("driver_age"),
+        placeholders.driver_gender("driver_id", seed).alias("driver_gender"),
+        "customer_rating",
+        "driver_rating",
+    )
+
+
 def gold_builders(seed: int = DEFAULT_SEED, due_days: int = 7) -> dict:
     """Gold table name -> builder over the silver trips."""
     return {
@@ -158,6 +195,18 @@ def _gold_sql() -> dict[str, str]:
             f"delay_start_time_mins, customer_id, driver_id, {d} AS Trip_Date FROM {s}"
         ),
         "ride_rating_fact": "SELECT trip_id, customer_rating, driver_rating, customer_id, driver_id FROM ride_ratings",
+        "trip_dashboard": (
+            "WITH r AS (SELECT trip_id, avg(customer_rating) FILTER (WHERE customer_rating BETWEEN 1 AND 5) AS customer_rating, "
+            "avg(driver_rating) FILTER (WHERE driver_rating BETWEEN 1 AND 5) AS driver_rating "
+            "FROM (SELECT DISTINCT * FROM ride_ratings) GROUP BY trip_id) "
+            f"SELECT s.trip_id, {d} AS Trip_Date, trip_status, source_city, destination_city, total_distance, total_fare, "
+            f"delay_start_time_mins, payment_method, payment_status AS payment_Status, {d} + 7 AS Due_Date, customer_id, customer_name, "
+            f"CAST(18 + {hash_draw_sql('customer_age', 'customer_id')} % 48 AS INTEGER) AS customer_age, "
+            "CASE WHEN customer_id % 2 = 0 THEN 'M' WHEN customer_id IS NOT NULL THEN 'F' END AS customer_gender, driver_id, driver_name, "
+            f"CAST(18 + {hash_draw_sql('driver_age', 'driver_id')} % 48 AS INTEGER) AS driver_age, "
+            f"CASE WHEN {hash_draw_sql('driver_gender', 'driver_id')} % 3 = 0 THEN 'F' ELSE 'M' END AS driver_gender, "
+            f"r.customer_rating, r.driver_rating FROM (SELECT DISTINCT * FROM {s}) s LEFT JOIN r ON s.trip_id = r.trip_id"
+        ),
     }
 
 
@@ -169,3 +218,4 @@ GOLD_LOCATION_DIMENSION_SQL = GOLD_SQL["location_dimension"]
 GOLD_PAYMENT_STATUS_DIMENSION_SQL = GOLD_SQL["payment_status_dimension"]
 GOLD_TRIP_FACT_SQL = GOLD_SQL["trip_transaction_fact"]
 GOLD_RATING_FACT_SQL = GOLD_SQL["ride_rating_fact"]
+TRIP_DASHBOARD_SQL = GOLD_SQL["trip_dashboard"]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridestar.operators import layers, star
@@ -88,3 +89,30 @@ def trip_refresh_report(trips: DataFrame, wh: Warehouse, **kwargs) -> DataFrame:
 
 def rating_refresh_report(ratings: DataFrame, wh: Warehouse) -> DataFrame:
     return _report(ratings.sparkSession, refresh_ratings(ratings, wh))
+
+
+def count_stored(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
+    """Rows of every table that the two refreshes store, by its name in their reports."""
+    counts = {}
+    for feed, gold in (("trips", TRIP_GOLD_TABLES), ("ratings", ["ride_rating_fact"])):
+        counts |= {f"{layer}_{feed}": wh.read(spark, layer, feed).count() for layer in ("bronze", "silver")}
+        counts |= {table: spark.table(wh.qualified(table)).count() for table in gold}
+    return counts
+
+
+def erase_customer(spark: SparkSession, wh: Warehouse, customer_id: int) -> DataFrame:
+    """Erases one customer from all stored tables of both feeds.
+
+    Some tables hold the customer's trips without naming the customer, so all
+    are built anew from the bronze rows that stay.  Each table replaces its old
+    copy, which is then deleted.  A run that fails can be repeated.
+    """
+    before = count_stored(spark, wh)
+    left = {}
+    for feed, run in (("trips", refresh_trips), ("ratings", refresh_ratings)):
+        rows = wh.read(spark, "bronze", feed)
+        left |= run(rows.filter(~F.col("customer_id").eqNullSafe(F.lit(customer_id))), wh)
+    return spark.createDataFrame(
+        [(table, n, n - left[table], left[table]) for table, n in before.items()],
+        "table_name string, rows_before bigint, rows_removed bigint, rows_left bigint",
+    )

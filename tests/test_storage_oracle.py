@@ -6,7 +6,7 @@ import pytest
 from oracle import assert_same
 from ridestar.jobs import common, events, reports, storage
 from ridestar.operators import star
-from ridestar.plans.refresh import refresh_trips
+from ridestar.plans.refresh import erase_customer, refresh_ratings, refresh_trips
 from ridestar.plans.warehouse import Warehouse
 
 CASES = {
@@ -21,6 +21,7 @@ CASES = {
     "gold_payment_status_dimension": (storage.gold_payment_status_dimension, star.GOLD_PAYMENT_STATUS_DIMENSION_SQL),
     "gold_trip_fact": (storage.gold_trip_fact, star.GOLD_TRIP_FACT_SQL),
     "gold_rating_fact": (storage.gold_rating_fact, star.GOLD_RATING_FACT_SQL),
+    "trip_dashboard": (storage.trip_dashboard, star.TRIP_DASHBOARD_SQL),
     "gold_table_readback": (storage.gold_table_readback, star.GOLD_TRIP_FACT_SQL),
     "catalog_table_publish": (storage.catalog_table_publish, star.GOLD_RATING_FACT_SQL),
     "table_recreate": (storage.table_recreate, star.GOLD_RATING_FACT_SQL),
@@ -72,3 +73,25 @@ def test_gold_plans_have_no_exchange(spark, small):
 def test_cleaning_reads_only_needed_columns(spark, small):
     plan = reports.trips_by_source_city(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<source_city:string>" in plan
+
+
+def test_erased_customer_leaves_every_table(spark, odd):
+    def stored(wh):
+        tables = {f"{layer}_{feed}": wh.read(spark, layer, feed) for layer in ("bronze", "silver") for feed in ("trips", "ratings")}
+        tables |= {t: spark.table(wh.qualified(t)) for t in [*star.gold_builders(), "ride_rating_fact"]}
+        return {name: sorted(map(str, table.collect())) for name, table in tables.items()}
+
+    trips, ratings = common.trips(spark, odd), common.ratings(spark, odd)
+    stays = "customer_id is null or customer_id <> 7"
+    wh = Warehouse.fresh(spark, silver_files=2)
+    refresh_trips(trips.filter(stays), wh)
+    refresh_ratings(ratings.filter(stays), wh)
+    want = stored(wh)
+    refresh_trips(trips, wh)
+    refresh_ratings(ratings, wh)
+    before = {name: len(rows) for name, rows in stored(wh).items()}
+    report = {r[0]: tuple(r)[1:] for r in erase_customer(spark, wh, 7).collect()}
+    assert stored(wh) == want
+    assert report == {name: (before[name], before[name] - len(rows), len(rows)) for name, rows in want.items()}
+    assert report["bronze_trips"][1] > 0
+    assert {r["rows_removed"] for r in erase_customer(spark, wh, 7).collect()} == {0}
