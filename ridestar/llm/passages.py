@@ -159,8 +159,10 @@ def confirm_passages(documents: DataFrame, shards: int) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     every, path = _stored(find_runs(documents), "runs")
-    recurring = every.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    runs, _ = _stored(every.join(recurring.select("phrase"), "phrase", "left_semi"), "recurring-runs")
+    spread = every.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    # Stored, so that the join below is free to split a very common phrase among tasks.
+    recurring, _ = _stored(spread.filter("low < high").select("phrase"), "recurring-phrases")
+    runs, _ = _stored(every.join(recurring, "phrase", "left_semi"), "recurring-runs")
     delete_path(documents.sparkSession, path)
 
     distinct, _ = _stored(
