@@ -268,3 +268,23 @@ def test_profile_observed_on_write_equals_scan(spark, small):
     observed = sorted(tuple(r) for r in reporting.profile_from_metrics(spark, trips, obs.get).collect())
     scanned = sorted(tuple(r) for r in reporting.column_profile(scan_layer(spark, path)).collect())
     assert observed == scanned
+
+
+def test_an_outlying_trip_id_leaves_the_blocks_even(spark):
+    from ridestar.operators.quality import in_even_blocks
+
+    rows = spark.range(5_000).union(spark.sql("select 9000000000000000000L as id"))
+    sizes = [r["count"] for r in in_even_blocks(rows, "id", 10).groupBy("block").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 700
+
+
+def test_single_layer_jobs_save_their_audit_row(spark, small, monkeypatch):
+    from ridestar.jobs import storage
+    from ridestar.plans.warehouse import Warehouse
+
+    made = []
+    fresh = Warehouse.fresh
+    monkeypatch.setattr(Warehouse, "fresh", lambda *a, **k: made.append(fresh(*a, **k)) or made[-1])
+    for job in (storage.bronze_trip_snapshot, storage.gold_rating_fact):
+        rows = job(spark, small).count()
+        assert [r["rows_written"] for r in spark.read.parquet(made[-1].audit_path).collect()] == [rows]
