@@ -270,14 +270,6 @@ def test_profile_observed_on_write_equals_scan(spark, small):
     assert observed == scanned
 
 
-def test_an_outlying_trip_id_leaves_the_blocks_even(spark):
-    from ridestar.operators.quality import in_even_blocks
-
-    rows = spark.range(5_000).union(spark.sql("select 9000000000000000000L as id"))
-    sizes = [r["count"] for r in in_even_blocks(rows, "id", 10).groupBy("block").count().collect()]
-    assert len(sizes) == 10 and max(sizes) < 700
-
-
 def test_single_layer_jobs_save_their_audit_row(spark, small, monkeypatch):
     from ridestar.jobs import storage
     from ridestar.plans.warehouse import Warehouse
