@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ridestar.config import fresh_dir
 from ridestar.sources import sinks
-from ridestar.sources.tables import path_exists, scan_layer
+from ridestar.sources.tables import path_exists, scan_layer, stored_bytes
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -23,14 +23,17 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
+SILVER_FILE_BYTES = 256 << 20
+
+
 @dataclass
 class Warehouse:
     """Paths and storage choices of the bronze, silver and gold layers.
 
-    ``silver_files`` sets the number of files of each silver write; None
-    lets Spark balance file sizes.  ``database`` is the catalog database of
-    the gold tables; ``database_location`` is used only when the database
-    has to be created.
+    ``silver_files`` sets the number of files of each silver write.  None sets
+    it by the size of the bronze table: one file for every ``SILVER_FILE_BYTES``,
+    but at least one per core.  ``database`` is the catalog database of the gold
+    tables; ``database_location`` is used only when the database has to be created.
     """
 
     root: str
@@ -110,14 +113,15 @@ class Warehouse:
         return rows
 
     def write_silver(self, df: DataFrame, table: str) -> int:
-        """Overwrites a silver table in the configured number of files."""
+        """Overwrites a silver table in a set number of files."""
         spark = df.sparkSession
+        by_size = -(-stored_bytes(spark, self.path("bronze", table)) // SILVER_FILE_BYTES)
         obs = Observation(f"silver_{table}")
         sinks.overwrite(
             df.observe(obs, F.count(F.lit(1)).alias("rows")),
             self.path("silver", table),
             self.fmt,
-            num_files=self.silver_files,
+            num_files=self.silver_files or max(by_size, spark.sparkContext.defaultParallelism),
         )
         rows = int(obs.get["rows"])
         self._audit(spark, f"silver_{table}", "overwrite", rows)

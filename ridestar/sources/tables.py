@@ -33,6 +33,27 @@ def delete_path(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under a path table; 0 if there is none."""
+    if not path_exists(spark, path):
+        return 0
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+
+
+def archive_file(spark: SparkSession, uri: str, archive_dir: str) -> None:
+    """Moves a file to the archive, where it keeps its full path, as with files
+    that Spark's file source archives.  A file that is gone already is left."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    target = jvm.org.apache.hadoop.fs.Path(archive_dir.rstrip("/") + source.toUri().getPath())
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(source):
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {uri} to {archive_dir}")
+
+
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Number of data files (not markers or checksums) under a path table."""
     jvm = spark.sparkContext._jvm

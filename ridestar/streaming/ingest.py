@@ -16,6 +16,7 @@ from ridestar.plans import refresh
 from ridestar.plans.warehouse import Warehouse
 from ridestar.schemas import LANDING_SCHEMA, TRIP_COLUMNS
 from ridestar.sources import landing
+from ridestar.sources.tables import archive_file
 from ridestar.streaming.runner import read_batches, run_available_now, write_batch
 
 FEEDS = (landing.TRIP_FEED, landing.RATING_FEED)
@@ -30,8 +31,8 @@ def landing_stream(
     """The landing folder as a stream of line rows, oldest files first.
 
     ``files_per_batch`` bounds a micro-batch (raise it at scale).  With
-    ``archive_dir`` each ingested file is moved there once its batch is
-    committed.
+    ``archive_dir`` each ingested file is moved there once the next batch
+    begins.  ``landed_file`` is the file that a line came in.
     """
     reader = (
         spark.readStream.schema(LANDING_SCHEMA)
@@ -39,7 +40,19 @@ def landing_stream(
     )
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing_dir).select("*", F.col("_metadata.file_path").alias("landed_file"))
+
+
+def archive_last_batch(spark: SparkSession, read_path: str, archive_dir: str) -> None:
+    """Archives the files of the latest batch, which no next batch has moved.
+
+    ``read_path`` has the ``landed_file`` names of every batch.
+    """
+    read = read_batches(spark, read_path)
+    if read is not None:
+        last = read.agg(F.max("batch")).first()[0]
+        for row in read.filter(F.col("batch") == F.lit(last)).collect():
+            archive_file(spark, row["landed_file"], archive_dir)
 
 
 def new_files_only(lines: DataFrame, ingested_path: str, batch_id: int) -> DataFrame:
@@ -67,15 +80,18 @@ def stream_csv_ingest(
 
     Accepted rows go to ``<out_root>/<feed>``, rejected lines to
     ``<out_root>/quarantine_<feed>``, ingested names to
-    ``<out_root>/_ingested``, each per batch.  Returns the accepted lines
+    ``<out_root>/_ingested``, each per batch.  With ``archive_dir`` the landing
+    folder is empty of ingested files at the end.  Returns the accepted lines
     of both feeds so far: feed, source_file, line_no, trip_id.
     """
     ingested = f"{out_root}/_ingested"
+    read = f"{out_root}/_read"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            fresh = new_files_only(batch, ingested, batch_id)
+            write_batch(batch.select("landed_file").distinct(), read, batch_id)
+            fresh = new_files_only(batch.drop("landed_file"), ingested, batch_id)
             for feed in FEEDS:
                 parsed = landing.parse_feed(fresh, feed).persist()
                 write_batch(landing.accepted(parsed, feed), f"{out_root}/{feed.name}", batch_id)
@@ -87,6 +103,8 @@ def stream_csv_ingest(
 
     stream = landing_stream(spark, landing_dir, files_per_batch, archive_dir)
     run_available_now(stream, "stream_csv_ingest", checkpoint, handle)
+    if archive_dir:
+        archive_last_batch(spark, read, archive_dir)
     parts = []
     for feed in FEEDS:
         got = read_batches(spark, f"{out_root}/{feed.name}")
@@ -130,7 +148,7 @@ def stream_gold_refresh(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            fresh = new_files_only(batch, ingested, batch_id)
+            fresh = new_files_only(batch.drop("landed_file"), ingested, batch_id)
             parsed = landing.parse_feed(fresh, landing.TRIP_FEED)
             write_batch(landing.accepted(parsed, landing.TRIP_FEED).select(*TRIP_COLUMNS), landed, batch_id)
             write_batch(fresh.select("file_name").distinct(), ingested, batch_id)
