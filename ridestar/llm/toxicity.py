@@ -66,8 +66,8 @@ class Lexicon:
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
-            whole = [self.term[n] if e == 0 else self.term[n] / 2 for n, e in state if n in self.term and (e == 0 or self.depth[n] >= FUZZY)]
-            self.ends.append((max([0.0, *(self.stem.get(n, 0.0) for n, e in state if e == 0)]), max([0.0, *whole])))
+            reached = lambda ends: [ends[n] / (1 + e) for n, e in state if n in ends and (e == 0 or self.depth[n] >= FUZZY)]
+            self.ends.append((max([0.0, *reached(self.stem)]), max([0.0, *reached(self.term)])))
         return self.numbers[state]
 
     def _step(self, state: int, char: str) -> int:
@@ -82,7 +82,7 @@ class Lexicon:
 
     def weight(self, word: str) -> float:
         """Of the best entry that ``word`` matches: itself or a stem it starts
-        with, or half that of a word one edit away."""
+        with, or half that of a word or stem one edit away."""
         state, best = self.start, 0.0
         for char in word:
             after = self.steps.get((state, char))
@@ -184,17 +184,14 @@ def learn_lexicon(sample: DataFrame, least_documents: int = 5, least_share: floa
 def most_telling(counts: dict[str, int]) -> tuple[dict[str, float], dict[str, float]]:
     """Words and stems to keep of a family of entries that start alike.
 
-    An entry gives way to a longer one that is nearly as frequent, which says
-    the same more exactly.  Of the others, only the shortest is kept.
+    All whole words stay, so that each is also found when its end is misspelled.
+    A stem gives way to a longer entry that is nearly as frequent, which says
+    the same more exactly.  Of the other stems, only the shortest is kept.
     """
     replaced = {e[:-1] for e, n in counts.items() if n >= 0.9 * counts.get(e[:-1], n + 1e9)}
-    words, stems = {}, {}
+    words, stems = {e[:-1]: 1.0 for e in counts if e.endswith(" ")}, {}
     for entry in sorted(set(counts) - replaced, key=len):
-        if any(entry[:n] in stems for n in range(STEM[0], len(entry))):
-            continue
-        if entry.endswith(" "):
-            words[entry[:-1]] = 1.0
-        else:
+        if not entry.endswith(" ") and not any(entry[:n] in stems for n in range(STEM[0], len(entry))):
             stems[entry] = 1.0
     return words, stems
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -181,6 +182,16 @@ def test_lexicon_finds_words_one_edit_away():
         assert lexicon.weight(word) == max(0.7 if word.startswith("ccc") else 0.0, {0: 1.0, 1: 0.5}.get(near, 0.0)), word
 
 
+def test_misspelled_long_and_inflected_terms_are_found():
+    # "grobnikant" and the forms of "zwurbel" are invented insults.
+    texts = {"grobnikant": 20, "zwurbel": 9, "zwurbels": 8, "zwurbelig": 7}
+    counts = Counter(e for word, n in texts.items() for e in toxicity.entries(word) for _ in range(n))
+    lexicon = toxicity.Lexicon(*toxicity.most_telling(counts))
+    assert [lexicon.weight(w) for w in ("grobnikant", "grobnikants", "zwurbelung")] == [1.0] * 3
+    assert [lexicon.weight(w) for w in ("grbnikant", "grubnikant", "grobnikkant", "zwurbl", "zwirbelig", "zwrbelung")] == [0.5] * 6
+    assert lexicon.weight("grabnukant") == lexicon.weight("zirkel") == 0.0
+
+
 def test_toxic_texts_are_told_from_quotation_and_clean_ones(spark):
     # "grobnik" is an invented insult.
     rows = [(i, made_up(i, 30) + (" grobnik " if i % 4 == 0 else " ") + made_up(i + 500, 10)) for i in range(400)]
