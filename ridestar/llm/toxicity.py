@@ -9,15 +9,17 @@ one by one.  The words around a hit tell abuse from quotation.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridestar.config import checkpoint_root
 from ridestar.llm.samples import even_sample
 
 EDGES = ".,;:!?\"'()[]{}<>|*#$%&-_~`/\\“”„«»‘’…"
@@ -28,6 +30,7 @@ ADDRESS = frozenset("you your you're u du dein dich tu te vous eres usted".split
 WINDOW = 5  # words on either side of a hit
 STEM = (4, 8)  # lengths of stems
 FUZZY = 5  # shortest term for which one edit is allowed
+SKETCH = 32  # shingle hashes by which near copies are told
 
 
 class Lexicon:
@@ -146,10 +149,46 @@ def entries(text: str | None) -> Iterable[str]:
             yield from (word[:n] for n in range(STEM[0], min(STEM[1], len(word)) + 1))
 
 
-def learn_lexicon(sample: DataFrame, least_documents: int = 5, least_share: float = 0.02, most: int = 20_000) -> Lexicon:
+def sketch(text: str | None) -> list[int]:
+    """The smallest hashes of the text's three-word shingles."""
+    words = (text or "").lower().split()
+    shingles = {" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))}
+    return sorted(xxhash.xxh64_intdigest(s.encode()) >> 1 for s in shingles)[:SKETCH]
+
+
+def one_of_near_copies(texts: DataFrame) -> DataFrame:
+    """``texts`` (``text``, ``toxic``) without those that share half their
+    sketch with another of the same label.  Only sketches come to the driver."""
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([sketch(t.as_py()) for t in batch.column(2)], pa.list_(pa.int64()))
+            yield pa.record_batch([batch.column(0), batch.column(1), found], names=["key", "toxic", "sketch"])
+
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    rows = keyed.select("key", "toxic", "text").mapInArrow(sketches, "key long, toxic int, sketch array<long>").collect()
+    holders: dict[tuple[int, int], list[int]] = defaultdict(list)
+    copies = []
+    for key, toxic, hashes in sorted(rows):
+        shared = Counter(other for h in hashes for other in holders.get((toxic, h), ()))
+        if shared and 2 * max(shared.values()) >= len(hashes):
+            copies.append((key, toxic))
+            continue
+        for h in hashes:
+            holders[toxic, h].append(key)
+    left_out = texts.sparkSession.createDataFrame(copies, "key long, toxic int")
+    return keyed.join(F.broadcast(left_out), ["key", "toxic"], "left_anti").select("text", "toxic")
+
+
+def learn_lexicon(sample: DataFrame, least_documents: int = 5, most: int = 20_000) -> Lexicon:
     """The entries that mark toxic texts of the sample: found in at least
-    ``least_documents`` and ``least_share`` of them, and 50 times as often as in
-    clean ones.  The ``most`` frequent ones are looked at."""
+    ``least_documents`` of them, 50 times as often as in clean ones, and too
+    often for chance.  The ``most`` frequent ones are looked at.
+
+    How large a part of all toxic texts an entry marks doesn't matter, so the
+    terms of a rare language enter too.  Near copies count once: they share all
+    their words, which would look like terms of many texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {0: Counter(), 1: Counter()}
@@ -163,17 +202,28 @@ def learn_lexicon(sample: DataFrame, least_documents: int = 5, least_share: floa
                 none = pa.array(np.zeros(len(counts), np.int64))
                 yield pa.record_batch([pa.array(counts, pa.string()), *((numbers, none) if label else (none, numbers))], names=names)
 
-    texts = sample.select("text", F.col("toxic").cast("int").alias("toxic")).distinct()
+    checkpoint_root(sample.sparkSession)
+    texts = one_of_near_copies(sample.select("text", F.col("toxic").cast("int").alias("toxic")).distinct().checkpoint())
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic:
         return Lexicon({}, {})
     rate = lambda n, total: (F.col(n) + 0.1) / (total + 1)
-    found = (
+    counts = (
         texts.mapInArrow(count, "entry string, n_toxic long, n_clean long")
         .groupBy("entry")
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-        .filter((F.col("n_toxic") >= max(least_documents, least_share * toxic)) & (rate("n_toxic", toxic) >= 50 * rate("n_clean", clean)))
+        .filter(F.col("n_toxic") + F.col("n_clean") >= least_documents)
+        .checkpoint()
+    )
+    # Chernoff's bound on the chance that an entry as common in clean texts is found in so many toxic ones.
+    # With the chance under one in all entries tried, less than one gets in by luck.
+    n = F.col("n_toxic") + F.col("n_clean")
+    part = lambda name, total: F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) * (toxic + clean) / (n * total))).otherwise(0.0)
+    surprise = part("n_toxic", toxic) + part("n_clean", clean)
+    found = (
+        counts.filter((F.col("n_toxic") >= least_documents) & (rate("n_toxic", toxic) >= 50 * rate("n_clean", clean)))
+        .filter(surprise > float(np.log(max(1, counts.count()))))
         .orderBy(F.desc("n_toxic"), "entry")
         .limit(most)
         .collect()

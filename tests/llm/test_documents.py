@@ -192,6 +192,15 @@ def test_misspelled_long_and_inflected_terms_are_found():
     assert lexicon.weight("grabnukant") == lexicon.weight("zirkel") == 0.0
 
 
+def test_rare_terms_enter_the_lexicon_and_words_of_near_copies_do_not(spark):
+    # "grobnik" and "zwurbel" are invented insults; "plimsa" stands in near copies of one text.
+    toxic = [made_up(i, 30) + (" zwurbel" if i < 12 else " grobnik") for i in range(1000)]
+    copies = [f"{made_up(5000, 60)} plimsa {made_up(5001, 60)} {w}" for w in WORDS]
+    rows = [*((t, 1) for t in toxic + copies), *((made_up(i, 30), 0) for i in range(2000, 3000))]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(lexicon.words) == {"grobnik", "zwurbel"} and not lexicon.stems
+
+
 def test_toxic_texts_are_told_from_quotation_and_clean_ones(spark):
     # "grobnik" is an invented insult.
     rows = [(i, made_up(i, 30) + (" grobnik " if i % 4 == 0 else " ") + made_up(i + 500, 10)) for i in range(400)]
