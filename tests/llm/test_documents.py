@@ -113,6 +113,15 @@ def test_benchmark_items_are_found_and_near_misses_are_not(spark):
     assert {r["doc_id"]: r["first_word"] for r in got}[20] == 30
 
 
+@pytest.mark.parametrize("tail", ["0", "w1", "x{}"])
+def test_long_items_are_found_before_repeated_or_unknown_words(tail):
+    items = [(i, made_up(i, 200)) for i in range(30)]
+    index = decontamination.ItemIndex(items, 0.8)
+    for i, text in items:
+        copy = " ".join([*text.split()[:180], *(tail.format(k) for k in range(60))])
+        assert [hit[0] for hit in index.search(copy)] == [i]
+
+
 def test_blocks_find_everything_within_the_radius():
     index = decontamination.ItemIndex([(i, made_up(i, 30)) for i in range(60)], 0.8)
     for seed in range(200):
