@@ -104,10 +104,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages as WARC archives, reads them back and lists the records."""
     path = fresh_dir(spark, "warc")
     warc.write_warc(read_table(spark, data_dir, "pages"), path)
+    return archive_records(spark, path)
+
+
+def archive_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the archives in ``path``.  Length and digest are those of
+    the payload that is there; revisits have none, so theirs are as stated."""
+    there = F.col("record_type") == "response"
     return warc.read_warc(spark, path).select(
         warc.page_number(F.col("record_id")).alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
+        F.when(there, F.col("stored_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(there, F.col("stored_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type",
         warc.page_number(F.col("refers_to")).alias("refers_to"),
     )

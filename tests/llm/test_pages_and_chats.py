@@ -5,7 +5,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from ridestar.llm import chat, urls, warc
+from ridestar.llm import chat, jobs, urls, warc
 
 # Made-up payloads that hold record magic and whole records.
 INNER = "a WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.0\r\n x"
@@ -38,6 +38,17 @@ def test_archives_read_back(spark, tmp_path):
                 assert r["record_type"] == "revisit"
 
 
+def test_listed_payloads_are_those_in_the_archive(spark, tmp_path):
+    # Made-up pages; one payload is damaged on purpose after writing.
+    pages = [(1, "http://a/", "same"), (2, "http://b/", "same"), (3, "http://c/", "intact")]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "whole"), compression="none")
+    written = b"".join(p.read_bytes() for p in sorted((tmp_path / "whole").glob("part-*")))
+    (tmp_path / "damaged.warc").write_bytes(written.replace(b"intact", b"broken"))
+    digest = lambda data: base64.b32encode(hashlib.sha1(data).digest()).decode()
+    got = {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in jobs.archive_records(spark, str(tmp_path / "damaged.warc")).collect()}
+    assert got == {1: (4, digest(b"same")), 2: (4, digest(b"same")), 3: (6, digest(b"broken"))}
+
+
 def test_chat_examples_round_trip(spark):
     # Made-up turns, some with control strings of the template.
     rows = [
