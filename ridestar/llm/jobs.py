@@ -6,7 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.config import checkpoint_root, fresh_dir
-from ridestar.llm import decontamination, language, mixing, passages, quality, simhash, toxicity, urls, warc
+from ridestar.llm import (
+    copies,
+    decontamination,
+    language,
+    mixing,
+    passages,
+    quality,
+    simhash,
+    toxicity,
+    urls,
+    warc,
+    whitening,
+)
 from ridestar.llm.words import word_count
 from ridestar.sources.tables import read_table
 
@@ -118,3 +130,13 @@ def archive_records(spark: SparkSession, path: str) -> DataFrame:
         "record_type",
         warc.page_number(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 16 leading components, each scaled to unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), most=16)
+
+
+def copied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all documents with its text."""
+    return copies.find_copies(read_table(spark, data_dir, "documents"))
