@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestar.config import checkpoint_root
@@ -69,11 +69,12 @@ def find_copies(documents: DataFrame, size: int = 1000) -> DataFrame:
         F.struct(F.col("doc_id").cast("long").alias("id"), F.monotonically_increasing_id().alias("row")).alias("doc"),
         digest.alias("digest"),
     ).checkpoint()
-    totals = [F.max("doc").alias("keep"), F.count(F.lit(1)).alias("group_size")]
-    frequent = rows.join(F.broadcast(frequent_digests(rows, size)), "digest", "left_semi").groupBy("digest").agg(*totals)
-    frequent = F.broadcast(frequent.checkpoint())
-    rest = rows.join(frequent, "digest", "left_anti")
-    decided = rows.join(frequent, "digest").unionByName(rest.join(rest.groupBy("digest").agg(*totals), "digest"))
+    totals = {"keep": F.max("doc"), "group_size": F.count(F.lit(1))}
+    frequent = rows.join(F.broadcast(frequent_digests(rows, size)), "digest", "left_semi").groupBy("digest")
+    frequent = F.broadcast(frequent.agg(*(total.alias(name) for name, total in totals.items())).checkpoint())
+    alike = Window.partitionBy("digest")
+    rest = rows.join(frequent, "digest", "left_anti").withColumns({name: t.over(alike) for name, t in totals.items()})
+    decided = rows.join(frequent, "digest").unionByName(rest)
     return decided.select(
         F.col("doc.id").alias("doc_id"),
         F.col("keep.id").alias("keep_id"),
