@@ -96,9 +96,17 @@ def _header(name: str) -> Column:
     return F.when(value != "", value)
 
 
-def read_chunks(spark: SparkSession, path: str) -> DataFrame:
+def file_paths(records: DataFrame) -> list[str]:
+    """The paths of the files that ``records`` lie in.  Whoever reads a folder lists its files anyway."""
+    jvm = records.sparkSession.sparkContext._jvm
+    found = records.select("file").distinct().collect()
+    return [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r["file"])).toString() for r in found]
+
+
+def read_chunks(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Archives cut at every record magic: ``value`` is the text up to the next
-    one, ``piece`` rises within each ``split`` of a ``file``."""
+    one, ``piece`` rises within each ``split`` of a ``file``.  Splits and pieces
+    may differ from one scan to the next; only offsets in the file last."""
     return spark.read.option("lineSep", MAGIC).text(path).select(
         F.monotonically_increasing_id().alias("piece"),
         F.col("_metadata.file_path").alias("file"),
@@ -213,15 +221,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Plain archives are read in splits; compressed ones file by file.  Magic
     inside a payload is no record.  A payload that holds some is put together
-    from its pieces first; those are read again, so only such archives cost a
-    second scan.
+    from its pieces first; only the files with such payloads are read again.
     """
     checkpoint_root(spark)
     chunks, starts = find_records(spark, path)
     records = chunks.join(starts, ["file", "start"])
     broken = records.filter("not whole")
     if not broken.isEmpty():
-        records = records.filter("whole").unionByName(_assemble(spark, path, chunks, starts, broken))
+        records = records.filter("whole").unionByName(_assemble(spark, chunks, starts, broken))
     return records.select(
         _header("WARC-Record-ID").alias("record_id"),
         _header("WARC-Type").alias("record_type"),
@@ -234,23 +241,30 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _assemble(spark: SparkSession, path: str, chunks: DataFrame, starts: DataFrame, broken: DataFrame) -> DataFrame:
-    """The records that magic inside a payload cut into several chunks."""
+def _assemble(spark: SparkSession, chunks: DataFrame, starts: DataFrame, broken: DataFrame) -> DataFrame:
+    """The records that magic inside a payload cut into several chunks.
+
+    The second scan may split the files in another way than the first, so the
+    chunks of both are matched by their offset in the file.
+    """
     so_far = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     known = starts.withColumn("true_start", F.col("start"))
     pieces = (
-        chunks.select("file", "start", "piece")
+        chunks.select("file", "start")
         .join(known, ["file", "start"], "left")
         .withColumn("owner", F.last("true_start", ignorenulls=True).over(so_far))
         .join(broken.select("file", F.col("start").alias("owner")), ["file", "owner"])
-        .select("piece", "file", "owner")
+        .select("file", "start", "owner")
     )
+    earlier = Window.partitionBy("file").orderBy("split", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.octet_length("value").cast("long") + len(MAGIC)
     texts = (
-        read_chunks(spark, path)
-        .select("piece", "value")
-        .join(pieces, "piece")
+        read_chunks(spark, file_paths(broken))
+        .withColumn("start", F.coalesce(F.sum(size).over(earlier), F.lit(0)) - len(MAGIC))
+        .select("file", "start", "value")
+        .join(pieces, ["file", "start"])
         .groupBy("file", F.col("owner").alias("start"))
-        .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("piece", "value"))), lambda p: p["value"]), MAGIC).alias("text"))
+        .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(F.col("start").alias("at"), "value"))), lambda p: p["value"]), MAGIC).alias("text"))
     )
     body = F.expr(f"substring(text, length(header) + {len(GAP) + 1})")
     filled = broken.drop("http", "stored_bytes", "stored_digest").join(texts, ["file", "start"])

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridestar.llm import chat, jobs, urls, warc
@@ -38,6 +39,27 @@ def test_archives_read_back(spark, tmp_path):
                 assert r["record_type"] == "revisit"
 
 
+@pytest.mark.parametrize("first, second", [("300b", "16m"), ("16m", "300b"), ("700b", "450b")])
+def test_files_may_be_split_anew_between_scans(spark, tmp_path, monkeypatch, first, second):
+    pages = [(i, "http://a/", f"page {i} {INNER}") for i in range(30)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2), str(tmp_path / "a b"), compression="none")
+    sizes, plain_read, before = iter([first, second]), warc.read_chunks, spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def read_chunks(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        chunks = plain_read(*args)
+        return chunks.sparkSession.createDataFrame(chunks.toArrow())  # read now, with this split size
+
+    monkeypatch.setattr(warc, "read_chunks", read_chunks)
+    try:
+        rows = warc.read_warc(spark, str(tmp_path / "a b")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r["stored_digest"] for r in rows) == sorted(
+        base64.b32encode(hashlib.sha1(html.encode()).digest()).decode() for _, _, html in pages
+    )
+
+
 def test_listed_payloads_are_those_in_the_archive(spark, tmp_path):
     # Made-up pages; one payload is damaged on purpose after writing.
     pages = [(1, "http://a/", "same"), (2, "http://b/", "same"), (3, "http://c/", "intact")]
