@@ -9,6 +9,7 @@ single rule can throw a text out, as it would where all rules must pass.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -17,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
-NOT_LETTERS = re.compile(r"[\W\d_]")
+# Marks such as the vowel signs of Indic scripts are parts of letters.
+MARKS = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c)[0] == "M")
+NOT_LETTERS = re.compile(rf"[^\w{MARKS}]|[\d_]")
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals", "n_stops"]
 
 
@@ -94,27 +97,31 @@ def standard_rules() -> dict[str, Column]:
     }
 
 
-def posteriors(votes: np.ndarray, counts: np.ndarray, prior: float = 0.8, rounds: int = 200) -> np.ndarray:
+def posteriors(votes: np.ndarray, counts: np.ndarray, prior: float = 0.8, rounds: int = 500) -> np.ndarray:
     """Probability that each row of ``votes`` (-1, 0, 1; one column per rule)
     belongs to a good text, where ``counts`` texts have that row.
 
-    Starts from the majority of votes.  Each round estimates how often good and
-    bad texts get each vote of each rule, then the probabilities that follow.
-    Rules are taken as independent of each other given the quality.
+    Each round estimates, for each rule that votes, how often it is right about good
+    texts and about bad ones, then the probabilities that follow.  Rules are taken as
+    independent of each other given the quality.  An abstention says nothing, so a
+    style on which rules abstain is no fault.  A vote always counts in its own
+    direction: it can't be likelier in texts of the other kind.  There may be no bad
+    texts at all.
     """
-    good = 1 / (1 + np.exp(-2.0 * votes.sum(axis=1)))
-    cast = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)  # pattern, rule, vote
+    up, down = (votes == 1).astype(float), (votes == -1).astype(float)
+    right_good, right_bad, share = np.full(votes.shape[1], 0.8), np.full(votes.shape[1], 0.5), prior
+    good = np.full(len(votes), prior)
     for _ in range(rounds):
-        odds = np.zeros(len(votes))
-        for sign, weight, start in ((1, counts * good, prior), (-1, counts * (1 - good), 1 - prior)):
-            rates = np.einsum("p,prv->rv", weight, cast) + 0.5
-            rates /= rates.sum(axis=1, keepdims=True)
-            share = (weight.sum() + 10 * start) / (counts.sum() + 10)
-            odds += sign * (np.log(share) + np.einsum("prv,rv->p", cast, np.log(rates)))
-        new = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-        if np.abs(new - good).max() < 1e-6:
+        odds = up @ np.log(right_good / (1 - right_bad)) + down @ np.log((1 - right_good) / right_bad)
+        new = 1 / (1 + np.exp(-np.clip(odds + np.log(share / (1 - share)), -50, 50)))
+        if not len(votes) or np.abs(new - good).max() < 1e-6:
             return new
         good = new
+        of_good, of_bad = counts * good, counts * (1 - good)
+        share = np.clip((of_good.sum() + 10 * prior) / (counts.sum() + 10), 1e-9, 1 - 1e-9)
+        right_good = np.clip((of_good @ up + 8) / (of_good @ (up + down) + 10), 1e-4, 1 - 1e-4)
+        right_bad = (of_bad @ down + 5) / (of_bad @ (up + down) + 10)
+        right_bad = np.clip(np.maximum(right_bad, 1 - right_good), 1e-4, 1 - 1e-4)
     return good
 
 
