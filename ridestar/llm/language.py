@@ -9,6 +9,7 @@ with numpy by backpropagation through time on words of labelled documents.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from ridestar.llm.samples import even_sample
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Signs such as fractions and circled digits, which ``\w`` takes for letters.
+NUMERALS = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c) in ("No", "Nl"))
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 PIECE = 32  # bytes the network reads at once; longer words are read piece by piece
 UNDETERMINED = "und"
 

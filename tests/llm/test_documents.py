@@ -151,7 +151,7 @@ def test_language_on_held_out_texts(spark):
     model = language.train_on(frame.filter("doc_id < 80"))
     got = {r["doc_id"]: r["lang_pred"] for r in language.identify(frame, model).collect()}
     assert sum(got[i] == lang for i, _, lang in rows[80:]) >= 38
-    odd = {r["doc_id"]: r["lang_pred"] for r in language.identify(spark.createDataFrame([*ODD, (8, "1 2 _")], DOCS), model).collect()}
+    odd = {r["doc_id"]: r["lang_pred"] for r in language.identify(spark.createDataFrame([*ODD, (8, "1 2 _ ½ ① ²")], DOCS), model).collect()}
     assert [odd[i] for i in (1, 2, 3, 8)] == ["und"] * 4 and odd[5] != "und"
     assert {r["score"] for r in language.identify(frame, language.train_on(frame.limit(0))).collect()} == {0.0}
 
