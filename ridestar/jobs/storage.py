@@ -1,8 +1,8 @@
 """Jobs that write layers and catalog tables and return what they read back.
 
-Each run keeps its tables in a fresh warehouse folder (``Warehouse.fresh``),
-so reruns and concurrent runs never collide; the gold tables go to the
-catalog database ``gold``.
+Each run keeps its tables in a fresh warehouse folder (``Warehouse.fresh``).
+The gold names lie in the catalog database ``gold`` and show the tables of the
+run that published them last.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from ridestar.operators import layers, quality, star
 from ridestar.plans import refresh
 from ridestar.plans.warehouse import Warehouse
 from ridestar.schemas import RATING_COLUMNS, TRIP_COLUMNS
-from ridestar.sources import sinks
+from ridestar.sources import landing, sinks
 from ridestar.sources.tables import count_data_files, scan_layer
 from ridestar.operators.sql_common import SILVER_TRIPS_SQL as _SILVER
 from ridestar.operators.sql_common import utc_date_sql as _d
@@ -105,6 +105,36 @@ def trip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.trip_refresh_report(common.trips(spark, data_dir), wh)
 
 
+def with_landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operational trips followed by every accepted row of the landed trip files."""
+    parsed = landing.parse_feed(common.landing_lines(spark, data_dir), landing.TRIP_FEED)
+    landed = landing.accepted(parsed, landing.TRIP_FEED).select(*TRIP_COLUMNS)
+    return common.trips(spark, data_dir).select(*TRIP_COLUMNS).unionByName(landed)
+
+
+def trip_refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes twice, reads all tables as the first refresh left them, and returns to it.
+
+    One row per moment and table, with the rows read from the store at that moment.
+    """
+    wh = Warehouse.fresh(spark)
+    releases = wh.releases("trips")
+    found = []
+
+    def note(moment: str, release: str | None = None) -> None:
+        found.extend((moment, *item) for item in refresh.count_feed(spark, wh, "trips", release).items())
+
+    refresh.refresh_trips(common.trips(spark, data_dir), wh)
+    first = releases.current(spark)
+    note("refresh_1")
+    refresh.refresh_trips(with_landed_trips(spark, data_dir), wh)
+    note("refresh_2")
+    note("as_of_1", first)
+    releases.return_to(spark, first)
+    note("restored")
+    return spark.createDataFrame(found, "moment string, table_name string, row_count bigint")
+
+
 def rating_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rating refresh; one row per written table with its row count."""
     wh = Warehouse.fresh(spark)

@@ -9,7 +9,6 @@ with numpy by backpropagation through time on words of labelled documents.
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,13 +19,20 @@ from pyspark.sql import functions as F
 
 from ridestar.llm.samples import even_sample
 
-# Signs such as fractions and circled digits, which ``\w`` takes for letters.
-NUMERALS = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c) in ("No", "Nl"))
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 PIECE = 32  # bytes the network reads at once; longer words are read piece by piece
 UNDETERMINED = "und"
 
 
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    found = LETTERS.findall((text or "").lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # ``\w`` takes signs such as fractions and circled digits for letters.
+    return [word for word in ("".join(filter(str.isalpha, w)) for w in found) if word]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -197,7 +203,7 @@ def train_on(labelled: DataFrame, documents_per_language: int = 1000, words_per_
         for batch in batches:
             found, languages = [], []
             for text, language in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                all_words = LETTERS.findall((text or "").lower())
+                all_words = words_of(text)
                 picked = all_words[:: -(-len(all_words) // words_per_document) or 1]
                 found += [w.encode("utf-8", "surrogatepass")[:PIECE] for w in picked]
                 languages += [language] * len(picked)
@@ -227,7 +233,7 @@ def language_of(model: ByteTagger | None) -> Callable[[Column], Column]:
         for part in parts:
             found = []
             for start in range(0, len(part), 500):
-                texts = [LETTERS.findall((t or "").lower()) for t in part.iloc[start : start + 500]]
+                texts = [words_of(t) for t in part.iloc[start : start + 500]]
                 if pooled:
                     pooled.learn(set().union(*texts))
                 for p in (pooled.document(words) if words and pooled else None for words in texts):

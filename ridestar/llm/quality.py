@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
+NOT_LETTERS = re.compile(r"[\W\d_]")
 # Marks such as the vowel signs of Indic scripts are parts of letters.
-MARKS = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c)[0] == "M")
-NOT_LETTERS = re.compile(rf"[^\w{MARKS}]|[\d_]")
+MARKS = frozenset(c for c in map(chr, range(0x20000)) if unicodedata.category(c)[0] == "M")
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals", "n_stops"]
 
 
@@ -46,6 +46,8 @@ def measure(text: str | None) -> tuple[int, ...]:
         for i in range(3):
             covered[i : i + len(found)] |= found
         repeated = int(covered.sum())
+    others = NOT_LETTERS.findall(text)
+    marks = 0 if text.isascii() else sum(map(MARKS.__contains__, others))
     return (
         len(words),
         len(text) - sum(map(text.count, " \t\n\v\f\r")),
@@ -53,7 +55,7 @@ def measure(text: str | None) -> tuple[int, ...]:
         len(lines),
         len(lines) - len(set(lines)),
         repeated,
-        len(text) - len(NOT_LETTERS.findall(text)),
+        len(text) - len(others) + marks,
         sum(b"A" <= w[:1] <= b"Z" for w in words),
         sum(w[-1] in b".,!?;:" for w in words),
     )

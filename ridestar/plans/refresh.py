@@ -1,8 +1,8 @@
 """Full refreshes of the trip side and the rating side of the warehouse.
 
-Each refresh reads the whole operational table, overwrites bronze (keeping
+Each refresh reads the whole operational table, writes bronze anew (keeping
 old columns), reads bronze back to build silver, reads silver back to
-publish gold.  Reading each layer back from storage cuts the lineage, so a
+build gold, and then switches to all new tables at once.  Reading each layer back from storage cuts the lineage, so a
 lost executor recomputes from the last written layer, and each gold table
 scans only the silver columns it needs.  The two refreshes share no table
 and may run at the same time.
@@ -10,6 +10,7 @@ and may run at the same time.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from pyspark.sql import types as T
 
 from ridestar.operators import layers, star
 from ridestar.plans.warehouse import Warehouse
-from ridestar.sources.sinks import ensure_database
+from ridestar.sources.sinks import merged_schema_frame
+from ridestar.sources.tables import delete_path, path_exists, scan_layer
 
 REPORT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
@@ -48,38 +50,55 @@ def refresh_trips(
 ) -> dict[str, int]:
     """Bronze, silver and the six gold trip tables; returns row counts.
 
-    The gold tables only read silver, so up to ``parallel_publishes`` of
-    them are written at once: Spark runs the concurrent jobs side by side
-    and small stages no longer leave cores idle.
+    All eight change together at the end.  A refresh that fails before changes
+    none of them and can simply be run again.
     """
-    spark = trips.sparkSession
-    try:
-        counts = {"bronze_trips": wh.write_bronze(trips, "trips")}
-        bronze = wh.read(spark, "bronze", "trips")
-        counts["silver_trips"] = wh.write_silver(layers.silver_trips(bronze, rules), "trips")
-        silver = wh.read(spark, "silver", "trips")
-        ensure_database(spark, wh.database, wh.database_location)
-        builders = star.gold_builders(seed, due_days)
-        with ThreadPoolExecutor(max_workers=max(1, parallel_publishes)) as pool:
-            futures = {name: pool.submit(wh.publish, build(silver), name) for name, build in builders.items()}
-        for name in builders:
-            counts[name] = futures[name].result()
-    finally:
-        wh.flush_audit(spark)
-    return counts
+    gold = star.gold_builders(seed, due_days)
+    return _refresh(trips, wh, "trips", lambda bronze: layers.silver_trips(bronze, rules), gold, parallel_publishes)
 
 
 def refresh_ratings(ratings: DataFrame, wh: Warehouse) -> dict[str, int]:
-    """Bronze, silver and the gold rating fact; returns row counts."""
-    spark = ratings.sparkSession
+    """Bronze, silver and the gold rating fact, changed together; returns row counts."""
+    return _refresh(ratings, wh, "ratings", layers.silver_ratings, {"ride_rating_fact": star.fact_rating})
+
+
+def _refresh(
+    rows: DataFrame,
+    wh: Warehouse,
+    feed: str,
+    clean: Callable[[DataFrame], DataFrame],
+    gold: Mapping[str, Callable[[DataFrame], DataFrame]],
+    parallel_writes: int = 1,
+) -> dict[str, int]:
+    """Writes all tables of a feed as a new release and makes it the current one.
+
+    The gold tables only read silver, so up to ``parallel_writes`` of them are
+    written at once: Spark runs the concurrent jobs side by side and small
+    stages no longer leave cores idle.
+    """
+    spark, releases = rows.sparkSession, wh.releases(feed)
+    release = releases.new_name()
+    bronze_name, silver_name = f"bronze_{feed}", f"silver_{feed}"
+    path = lambda table: releases.path(table, release)
     try:
-        counts = {"bronze_ratings": wh.write_bronze(ratings, "ratings")}
-        bronze = wh.read(spark, "bronze", "ratings")
-        counts["silver_ratings"] = wh.write_silver(layers.silver_ratings(bronze), "ratings")
-        silver = wh.read(spark, "silver", "ratings")
-        counts["ride_rating_fact"] = wh.publish(star.fact_rating(silver), "ride_rating_fact")
-    finally:
-        wh.flush_audit(spark)
+        if releases.current(spark):
+            rows = merged_schema_frame(releases.read(spark, bronze_name), rows)
+        counts = {bronze_name: wh.write_release(rows, feed, release, bronze_name)}
+        cleaned = wh.silver_parts(clean(scan_layer(spark, path(bronze_name), wh.fmt)), path(bronze_name))
+        counts[silver_name] = wh.write_release(cleaned, feed, release, silver_name)
+        silver = scan_layer(spark, path(silver_name), wh.fmt)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            written = {t: pool.submit(wh.write_release, build(silver), feed, release, t) for t, build in gold.items()}
+        counts |= {table: done.result() for table, done in written.items()}
+    except BaseException:
+        for table in (bronze_name, silver_name, *gold):
+            if path_exists(spark, path(table)):
+                delete_path(spark, path(table))
+        raise
+    releases.switch(spark, release)
+    for table in gold:
+        releases.name_table(spark, table, wh.database, wh.database_location)
+    wh.record_writes(spark, counts)
     return counts
 
 
@@ -91,27 +110,36 @@ def rating_refresh_report(ratings: DataFrame, wh: Warehouse) -> DataFrame:
     return _report(ratings.sparkSession, refresh_ratings(ratings, wh))
 
 
+GOLD_TABLES = {"trips": TRIP_GOLD_TABLES, "ratings": ["ride_rating_fact"]}
+
+
+def count_feed(spark: SparkSession, wh: Warehouse, feed: str, release: str | None = None) -> dict[str, int]:
+    """Rows of every stored table of a feed, by its name in the reports: now, or in an earlier release."""
+    tables = [f"bronze_{feed}", f"silver_{feed}", *GOLD_TABLES[feed]]
+    return {table: wh.releases(feed).read(spark, table, release).count() for table in tables}
+
+
 def count_stored(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
-    """Rows of every table that the two refreshes store, by its name in their reports."""
-    counts = {}
-    for feed, gold in (("trips", TRIP_GOLD_TABLES), ("ratings", ["ride_rating_fact"])):
-        counts |= {f"{layer}_{feed}": wh.read(spark, layer, feed).count() for layer in ("bronze", "silver")}
-        counts |= {table: spark.table(wh.qualified(table)).count() for table in gold}
-    return counts
+    """Rows of every table that the two refreshes store."""
+    return count_feed(spark, wh, "trips") | count_feed(spark, wh, "ratings")
 
 
 def erase_customer(spark: SparkSession, wh: Warehouse, customer_id: int) -> DataFrame:
     """Erases one customer from all stored tables of both feeds.
 
     Some tables hold the customer's trips without naming the customer, so all
-    are built anew from the bronze rows that stay.  Each table replaces its old
-    copy, which is then deleted.  A run that fails can be repeated.
+    are built anew from the bronze rows that stay.  Earlier releases of the
+    tables are emptied and can't be returned to.  A run that fails can be repeated.
     """
     before = count_stored(spark, wh)
     left = {}
     for feed, run in (("trips", refresh_trips), ("ratings", refresh_ratings)):
         rows = wh.read(spark, "bronze", feed)
-        left |= run(rows.filter(~F.col("customer_id").eqNullSafe(F.lit(customer_id))), wh)
+        counts = run(rows.filter(~F.col("customer_id").eqNullSafe(F.lit(customer_id))), wh)
+        releases = wh.releases(feed)
+        releases.switch(spark, releases.current(spark), closes=True)
+        releases.empty_others(spark, list(counts))
+        left |= counts
     return spark.createDataFrame(
         [(table, n, n - left[table], left[table]) for table, n in before.items()],
         "table_name string, rows_before bigint, rows_removed bigint, rows_left bigint",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridestar.config import fresh_dir
+from ridestar.plans.releases import Releases
 from ridestar.sources import sinks
 from ridestar.sources.tables import path_exists, scan_layer, stored_bytes
 
@@ -62,7 +63,15 @@ class Warehouse:
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def releases(self, feed: str) -> Releases:
+        """The tables that the refresh of a feed changes together."""
+        return Releases(f"{self.root}/{feed}", self.fmt)
+
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
+        """A bronze or silver table: that of the last refresh, or one written on its own."""
+        refreshed = self.releases(table)
+        if refreshed.current(spark):
+            return refreshed.read(spark, f"{layer}_{table}")
         return scan_layer(spark, self.path(layer, table), self.fmt)
 
     # Writes that record an audit row each -------------------------------
@@ -86,6 +95,12 @@ class Warehouse:
             self._versions[table_name] = version + 1
             self._pending.append((table_name, version, mode, rows))
 
+    def record_writes(self, spark: SparkSession, counts: dict[str, int]) -> None:
+        """Audits tables that were replaced together."""
+        for table, rows in counts.items():
+            self._audit(spark, table, "overwrite", rows)
+        self.flush_audit(spark)
+
     def flush_audit(self, spark: SparkSession) -> None:
         """Appends the buffered audit rows to the audit table in one write."""
         with self._lock:
@@ -113,25 +128,34 @@ class Warehouse:
         return rows
 
     def write_silver(self, df: DataFrame, table: str) -> int:
-        """Overwrites a silver table in a set number of files."""
+        """Overwrites a silver table in a set number of files; a failure leaves the old table."""
         spark = df.sparkSession
-        by_size = -(-stored_bytes(spark, self.path("bronze", table)) // SILVER_FILE_BYTES)
         obs = Observation(f"silver_{table}")
-        sinks.overwrite(
-            df.observe(obs, F.count(F.lit(1)).alias("rows")),
-            self.path("silver", table),
-            self.fmt,
-            num_files=self.silver_files or max(by_size, spark.sparkContext.defaultParallelism),
-        )
+        parts = self.silver_parts(df, self.path("bronze", table)).observe(obs, F.count(F.lit(1)).alias("rows"))
+        sinks.overwrite(parts, self.path("silver", table), self.fmt, staged=True)
         rows = int(obs.get["rows"])
         self._audit(spark, f"silver_{table}", "overwrite", rows)
         return rows
 
+    def write_release(self, df: DataFrame, feed: str, release: str, table: str) -> int:
+        """Writes a table of a release that isn't current yet."""
+        obs = Observation(f"{table}-{release}")
+        path = self.releases(feed).path(table, release)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).save(path)
+        return int(obs.get["rows"])
+
+    def silver_parts(self, df: DataFrame, bronze_path: str) -> DataFrame:
+        """A projection of bronze rows, dealt out for the set number of files.  It shuffles only to get more of them."""
+        by_size = -(-stored_bytes(df.sparkSession, bronze_path) // SILVER_FILE_BYTES)
+        files = self.silver_files or max(by_size, df.sparkSession.sparkContext.defaultParallelism)
+        return df.coalesce(files) if df.rdd.getNumPartitions() >= files else df.repartition(files)
+
     def publish(self, df: DataFrame, table: str) -> int:
         """Replaces a gold table by name, creating the database if missing."""
         spark = df.sparkSession
         obs = Observation(f"gold_{table}")
         sinks.ensure_database(spark, self.database, self.database_location)
+        sinks.free_name(spark, self.database, table, "TABLE")
         (
             df.observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")

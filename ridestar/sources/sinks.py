@@ -4,7 +4,8 @@ Plain Parquet (or ORC, CSV, ...) has no transaction log, so a write that
 must leave the old table intact when it fails is staged: the new rows are
 written once, to a fresh folder beside the table, and take its place by
 rename.  The old table is set aside by rename first, put back if the swap
-fails, and deleted once the new one stands.
+fails, and deleted once the new one stands.  If the Spark driver dies between the
+two renames, the next staged write puts the old table back.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.sources.tables import delete_path, path_exists, scan_layer
+from ridestar.sources.tables import child_names, delete_path, path_exists, scan_layer
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
@@ -47,6 +48,16 @@ def swap_in(spark: SparkSession, stage: str, path: str) -> None:
         delete_path(spark, aside)
 
 
+def put_back_if_lost(spark: SparkSession, path: str) -> None:
+    """Puts a table back that a killed driver had set aside but not replaced."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if not path_exists(spark, path):
+        for aside in child_names(spark, folder):
+            if aside.startswith(f"{name}-replaced-"):
+                _rename(spark, f"{folder}/{aside}", path)
+                return
+
+
 def overwrite(
     df: DataFrame,
     path: str,
@@ -66,6 +77,7 @@ def overwrite(
     if not staged:
         _write(df, path, fmt, num_files)
         return
+    put_back_if_lost(spark, path)
     stage = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex[:12]}"
     try:
         _write(df, stage, fmt, num_files)
@@ -128,6 +140,7 @@ def overwrite_merge_schema(df: DataFrame, path: str, fmt: str = "parquet") -> Da
     conflict fails before any write, leaving the old table intact.
     """
     spark = df.sparkSession
+    put_back_if_lost(spark, path)
     if not path_exists(spark, path):
         overwrite(df, path, fmt=fmt)
         return df
@@ -151,6 +164,7 @@ def update_where(
     staged in full before it replaces the stored one, so a failed update
     keeps the old table.
     """
+    put_back_if_lost(spark, path)
     table = scan_layer(spark, path, fmt)
     hit = F.coalesce(condition, F.lit(False))
     updated = table.withColumns(
@@ -165,6 +179,15 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
 
+def free_name(spark: SparkSession, database: str, table: str, kind: str) -> None:
+    """Drops what else has a catalog name, so that a ``kind`` (TABLE or VIEW) can take it."""
+    name = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(name):
+        found = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        if found != kind:
+            spark.sql(f"DROP {found} {name}")
+
+
 def publish_table(df: DataFrame, database: str, table: str, location: str | None = None) -> DataFrame:
     """Creates the database if missing and replaces a named table there.
 
@@ -174,6 +197,7 @@ def publish_table(df: DataFrame, database: str, table: str, location: str | None
     spark = df.sparkSession
     ensure_database(spark, database, location)
     name = f"`{database}`.`{table}`"
+    free_name(spark, database, table, "TABLE")
     df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(name)
     return spark.table(name)
 

@@ -31,6 +31,27 @@ def delete_path(spark: SparkSession, path: str) -> None:
     """Deletes a folder.  Only for folders that the caller made in the same run."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    if path_exists(spark, path):
+        raise OSError(f"could not delete {path}")
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Writes a small file that must not exist yet."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, False)
+    try:
+        out.write(content)
+    finally:
+        out.close()
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
