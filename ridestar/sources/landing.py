@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,16 +61,16 @@ def strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, r"(\r\n|\n)\z", "")
 
 
-def feed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def feed_lines(lines: DataFrame, feed: Feed, repeats: bool = True) -> DataFrame:
     """The feed's non-empty lines, one row per (file_name, line_no).
 
     Rows repeated in (file_name, line_no) are whole copies of one line, so
     a plain distinct (a hash aggregate, combined map-side) removes them.
+    Without ``repeats`` that shuffle is left out.
     """
+    rows = _feed_files(lines, feed).select("file_name", "line_no", "line", "landed_at")
     return (
-        _feed_files(lines, feed)
-        .select("file_name", "line_no", "line", "landed_at")
-        .distinct()
+        (rows.distinct() if repeats else rows)
         .withColumn("text", strip_line_end(F.col("line")))
         .filter(F.col("text") != "")
     )
@@ -133,7 +133,7 @@ def _convert(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return typed, value.isNull() | typed.isNotNull()
 
 
-def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_feed(lines: DataFrame, feed: Feed, repeats: bool = True) -> DataFrame:
     """Every non-empty line of the feed's files, parsed.
 
     Columns: source_file, line_no, landed_at, line, the feed's typed columns
@@ -141,8 +141,9 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     returned).  A file whose first non-empty line is not the expected header
     has every line rejected, that one included.  Lines are split once by Spark's CSV
     parser; field count and quoting are checked on the line's skeleton.
+    ``repeats`` tells whether ``lines`` may hold a line twice.
     """
-    rows = feed_lines(lines, feed)
+    rows = feed_lines(lines, feed, repeats)
     headers = file_headers(lines, feed)
     n = len(feed.columns)
     split = (
@@ -204,27 +205,39 @@ def start_timestamps(lines: DataFrame, feed: Feed = TRIP_FEED) -> DataFrame:
     return raw.withColumn("start_ts", parse_iso_timestamp(F.col("raw")))
 
 
-def read_landed_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+def read_landed_files(spark: SparkSession, paths: str | list[str], stage: str) -> DataFrame:
     """Reads raw landed text files into (file_name, line_no, line, landed_at).
 
-    Each file is read whole (so line numbers are exact) and split into
-    lines keeping their CR LF endings; ``landed_at`` is the file's
-    modification time.
+    Spark splits large files, so a line is first known by its place in a split.
+    The lines are stored in ``stage``, a new folder, and how many each split has.
+    The running total over the splits of a file then gives the line numbers.
+    Only this small table of splits is sorted, no text.  Lines keep their
+    endings; ``landed_at`` is the file's modification time.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .load(path)
-        .select(
-            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value"),
-        )
+    spark.read.option("lineSep", "\n").text(paths).select(
+        F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.concat("value", F.lit("\n")).alias("line"),
+    ).write.parquet(stage)
+    lines = spark.read.parquet(stage)
+    splits = lines.groupBy("file", "split", "size").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("line")).alias("bytes")
+    )
+    whole = Window.partitionBy("file")
+    earlier = whole.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(
+        "file",
+        "split",
+        (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"),
+        # With a line feed too many, the last line has none in the file.
+        F.when(F.sum("bytes").over(whole) == F.col("size") + 1, F.sum("lines").over(whole)).alias("open_line"),
+    )
+    number = F.col("place") + F.col("shift")
+    line = F.when(number == F.col("open_line"), F.regexp_replace("line", r"\n\z", "")).otherwise(F.col("line"))
+    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+    return lines.join(starts, ["file", "split"]).select(
+        name.alias("file_name"), number.cast("int").alias("line_no"), line.alias("line"), "landed_at"
     )
-    lines = F.split(F.col("value"), r"(?<=\n)")
-    return files.select(
-        "file_name", "landed_at", F.posexplode(lines).alias("pos", "line")
-    ).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "landed_at"
-    ).filter(F.col("line") != "")

@@ -75,6 +75,16 @@ def archive_file(spark: SparkSession, uri: str, archive_dir: str) -> None:
             raise OSError(f"could not move {uri} to {archive_dir}")
 
 
+def move_file(spark: SparkSession, path: str, folder: str) -> None:
+    """Moves a file into a folder, under its own name."""
+    source = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target)
+    if not fs.rename(source, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, source.getName())):
+        raise OSError(f"could not move {path} to {folder}")
+
+
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Number of data files (not markers or checksums) under a path table."""
     jvm = spark.sparkContext._jvm

@@ -152,7 +152,7 @@ def test_trip_csv_quoting_and_fraction(spark):
 def test_landed_files_read_from_text(spark, tmp_path):
     # Made-up landed file for the test.
     (tmp_path / "Ride_Rating_9.csv").write_bytes(("\r\n" + RATING_HEADER + "1,5,4,10,A1\r\n2,3,3,3,A2").encode())
-    lines = landing.read_landed_files(spark, str(tmp_path))
+    lines = landing.read_landed_files(spark, str(tmp_path), str(tmp_path) + "-lines")
     got = [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()]
     assert got == [(1, "\r\n"), (2, RATING_HEADER), (3, "1,5,4,10,A1\r\n"), (4, "2,3,3,3,A2")]
     assert landing.accepted(landing.parse_feed(lines, landing.RATING_FEED), landing.RATING_FEED).count() == 2
