@@ -9,12 +9,28 @@ from pyspark.sql import functions as F
 from ridestar.functions import dates, placeholders
 from ridestar.functions.text import canonicalize_values, override_by_key, trim_string_columns
 from ridestar.jobs import common
-from ridestar.operators import layers, metrics, planning, quality
+from ridestar.config import checkpoint_root
+from ridestar.operators import drivers, layers, metrics, planning, quality, spellings
 from ridestar.schemas import RATING_COLUMNS
 from ridestar.operators.sql_common import SILVER_TRIPS_SQL as _SILVER
 from ridestar.operators.sql_common import utc_date_sql as _d
 from ridestar.operators.star import hash_draw_sql
 
+# Drivers and places --------------------------------------------------------
+
+
+def overlapping_driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of rides that one driver can't have driven both."""
+    return drivers.overlapping_trips(common.silver(spark, data_dir))
+
+
+def city_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of all cities, with the one that should replace each."""
+    checkpoint_root(spark)
+    cities = common.silver(spark, data_dir).select(F.explode(F.array("source_city", "destination_city")).alias("spelling"))
+    return spellings.spelling_clusters(cities)
+
+
 # Cleaning steps -----------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.jobs import common
-from ridestar.operators import layers, quality, star
+from ridestar.operators import drivers, layers, quality, star
 from ridestar.plans import refresh
 from ridestar.plans.warehouse import Warehouse
 from ridestar.schemas import RATING_COLUMNS, TRIP_COLUMNS
@@ -141,6 +141,16 @@ def rating_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.rating_refresh_report(common.ratings(spark, data_dir), wh)
 
 
+def driver_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores every trip with the one name its driver had then; returns the periods of the names."""
+    wh = Warehouse.fresh(spark)
+    silver = common.silver(spark, data_dir)
+    sinks.overwrite(drivers.names_in_use(silver), wh.path("silver", "driver_names"))
+    in_use = scan_layer(spark, wh.path("silver", "driver_names"))
+    sinks.overwrite(drivers.with_one_name(silver, in_use), wh.path("silver", "trips"))
+    return drivers.name_history(in_use)
+
+
 def customer_erasure(spark: SparkSession, data_dir: str, customer_id: int = 7) -> DataFrame:
     """Builds all tables of both feeds, then erases one customer from them."""
     wh = Warehouse.fresh(spark)
