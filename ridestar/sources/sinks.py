@@ -33,7 +33,8 @@ def swap_in(spark: SparkSession, stage: str, path: str) -> None:
     If a step fails, the old table is back in its place, or, should even that
     fail, complete in the folder that the error names.
     """
-    aside = f"{path.rstrip('/')}-replaced-{uuid.uuid4().hex[:12]}"
+    folder, _, name = path.rstrip("/").rpartition("/")
+    aside = f"{folder}/.{name}-replaced-{uuid.uuid4().hex[:12]}"  # Spark's readers skip names with a dot
     existed = path_exists(spark, path)
     if existed:
         _rename(spark, path, aside)
@@ -53,7 +54,7 @@ def put_back_if_lost(spark: SparkSession, path: str) -> None:
     folder, _, name = path.rstrip("/").rpartition("/")
     if not path_exists(spark, path):
         for aside in child_names(spark, folder):
-            if aside.startswith(f"{name}-replaced-"):
+            if aside.startswith(f".{name}-replaced-"):
                 _rename(spark, f"{folder}/{aside}", path)
                 return
 

@@ -74,7 +74,7 @@ def test_switches_and_erased_history(spark, small):
 def test_a_table_lost_between_two_renames_is_put_back(spark, tmp_path):
     path = str(tmp_path / "table")
     spark.range(5).write.parquet(path)
-    sinks._rename(spark, path, f"{path}-replaced-abc")  # here the Spark driver died
+    sinks._rename(spark, path, str(tmp_path / ".table-replaced-abc"))  # here the Spark driver died
     sinks.update_where(spark, path, sinks.F.col("id") > 2, {"id": sinks.F.lit(9)})
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2, 9, 9]
 
