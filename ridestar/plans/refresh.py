@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ridestar.operators import layers, star
 from ridestar.plans.warehouse import Warehouse
-from ridestar.sources.sinks import merged_schema_frame
+from ridestar.sources.sinks import ensure_database, merged_schema_frame
 from ridestar.sources.tables import delete_path, path_exists, scan_layer
 
 REPORT_SCHEMA = T.StructType(
@@ -87,8 +87,9 @@ def _refresh(
         cleaned = wh.silver_parts(clean(scan_layer(spark, path(bronze_name), wh.fmt)), path(bronze_name))
         counts[silver_name] = wh.write_release(cleaned, feed, release, silver_name)
         silver = scan_layer(spark, path(silver_name), wh.fmt)
+        built = {table: build(silver) for table, build in gold.items()}
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-            written = {t: pool.submit(wh.write_release, build(silver), feed, release, t) for t, build in gold.items()}
+            written = {t: pool.submit(wh.write_release, rows, feed, release, t) for t, rows in built.items()}
         counts |= {table: done.result() for table, done in written.items()}
     except BaseException:
         for table in (bronze_name, silver_name, *gold):
@@ -96,8 +97,11 @@ def _refresh(
                 delete_path(spark, path(table))
         raise
     releases.switch(spark, release)
-    for table in gold:
-        releases.name_table(spark, table, wh.database, wh.database_location)
+    ensure_database(spark, wh.database, wh.database_location)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        named = [pool.submit(releases.name_table, spark, t, rows.columns, wh.database) for t, rows in built.items()]
+    for name in named:
+        name.result()
     wh.record_writes(spark, counts)
     return counts
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from ridestar.sources.sinks import ensure_database, free_name
+from ridestar.sources.sinks import free_name
 from ridestar.sources.tables import child_names, create_file, path_exists, scan_layer
 
 ENTRY = "entry BIGINT, release STRING, closes BOOLEAN"
@@ -62,17 +63,17 @@ class Releases:
         create_file(spark, f"{self.log}/{number:012}.json", line.encode())
 
     def readable(self, spark: SparkSession) -> list[str]:
-        """The releases that can be read or returned to, oldest first."""
+        """The releases that can be read or returned to, the current one last."""
         found = self.entries(spark)
         first = max((i for i, e in enumerate(found) if e.closes), default=0)
-        return list(dict.fromkeys(e.release for e in found[first:]))
+        return list(dict.fromkeys(e.release for e in reversed(found[first:])))[::-1]
 
     def read(self, spark: SparkSession, table: str, release: str | None = None) -> DataFrame:
         """A table as the current release has it, or as an earlier one left it."""
-        release = release or self.current(spark)
-        if release not in self.readable(spark):
-            raise ValueError(f"{self.root} has no release {release}")
-        return scan_layer(spark, self.path(table, release), self.fmt)
+        known = self.readable(spark)
+        if not known or release not in (None, *known):
+            raise ValueError(f"{self.root} has no release {release or 'yet'}")
+        return scan_layer(spark, self.path(table, release or known[-1]), self.fmt)
 
     def return_to(self, spark: SparkSession, release: str) -> None:
         """Makes an earlier release current again.  The one it replaces stays readable."""
@@ -89,10 +90,9 @@ class Releases:
                 if name.startswith("release=") and name != f"release={current}":
                     nothing.write.format(self.fmt).mode("overwrite").save(f"{self.root}/{table}/{name}")
 
-    def name_table(self, spark: SparkSession, table: str, database: str, location: str | None = None) -> None:
+    def name_table(self, spark: SparkSession, table: str, columns: Iterable[str], database: str) -> None:
         """Makes ``database.table`` show the table of whatever release is current when it is queried."""
-        ensure_database(spark, database, location)
-        columns = ", ".join(f"`{c}`" for c in self.read(spark, table).columns)
+        columns = ", ".join(f"`{c}`" for c in columns)
         free_name(spark, database, table, "VIEW")
         spark.sql(
             f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT {columns} FROM {self.fmt}.`{self.root}/{table}` "
