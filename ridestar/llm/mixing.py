@@ -114,7 +114,6 @@ def mix_sources(
 def emit_copies(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The mix itself: each row of ``documents`` as often as ``mix`` says,
     matched by ``doc_id``; columns as they are."""
-    taken = mix.filter("copies > 0").select(
-        F.col("doc_id").alias("_mixed_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
-    )
-    return documents.join(taken, documents["doc_id"] == F.col("_mixed_id")).select(*[documents[c] for c in documents.columns])
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    taken = mix.filter("copies > 0").select(F.col("doc_id").alias("id"), copy.alias("copy"))
+    return documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("document")).join(taken, "id").select("document.*")
