@@ -22,24 +22,29 @@ LEAST_LANGUAGE_SCORE = 0.35
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out texts without letters and those in no language that the corpus names."""
     model = language.train_on(documents)
-    found = documents.withColumn("_found", language.language_of(model)(F.col("text")))
-    known = (F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).drop("_found")
+    found = documents.select(F.struct("*").alias("document"), language.language_of(model)(F.col("text")).alias("found"))
+    known = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    return found.filter(known).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group, once."""
     groups = simhash.near_duplicates(documents, shingle=3, radius=2)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return documents.join(first, "doc_id", "left_semi").withColumn("_copy", copy).filter("_copy = 1").drop("_copy")
+    left = documents.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    # Only rows that share an id are sorted by text, to keep the first.
+    shared = documents.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    numbered = left.join(shared, "doc_id", "left_semi").select(F.struct("*").alias("document"), first.alias("number"))
+    return left.join(shared, "doc_id", "left_anti").unionByName(numbered.filter("number = 1").select("document.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages of 50 words or more that an earlier document has."""
-    kept = passages.remove_repeats(documents)
+    # Numbered names can't clash with the count of removed words.
+    names = [c if c in ("doc_id", "text", "n_chars") else f"c{i}" for i, c in enumerate(documents.columns)]
+    kept = passages.remove_repeats(documents.toDF(*names))
     size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", size.cast("long")).select(*documents.columns)
+    return kept.withColumn("n_chars", size.cast("long")).select(*names).toDF(*documents.columns)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
