@@ -30,12 +30,10 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: st
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group, once."""
     groups = simhash.near_duplicates(documents, shingle=3, radius=2)
-    left = documents.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    # Only rows that share an id are sorted by text, to keep the first.
-    shared = documents.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    numbered = left.join(shared, "doc_id", "left_semi").select(F.struct("*").alias("document"), first.alias("number"))
-    return left.join(shared, "doc_id", "left_anti").unionByName(numbered.filter("number = 1").select("document.*"))
+    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    left = documents.join(first, "doc_id", "left_semi").select(F.struct("*").alias("document"), copy.alias("number"))
+    return left.filter("number = 1").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
