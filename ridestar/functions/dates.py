@@ -25,6 +25,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def utc_hour_start(ts: Column | str) -> Column:
+    """The start of the UTC hour in which a timestamp lies."""
+    micros = F.unix_micros(_c(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Hour of day, 0 to 23, of a timestamp read in UTC."""
     micros = F.unix_micros(_c(ts))

@@ -173,7 +173,7 @@ def hourly_counts(silver: DataFrame) -> DataFrame:
     return (
         exact_repeats_once(silver)
         .filter(start.isNotNull())
-        .groupBy("source_city", F.date_trunc("hour", start).alias("hour"))
+        .groupBy("source_city", dates.utc_hour_start(start).alias("hour"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
 
