@@ -113,22 +113,70 @@ def test_benchmark_items_are_found_and_near_misses_are_not(spark):
     assert {r["doc_id"]: r["first_word"] for r in got}[20] == 30
 
 
+def test_short_items_match_their_exact_words_only(spark):
+    bench = spark.createDataFrame([(1, "w1 w2"), (2, "w3"), (3, "w4 w5 w6 w7")], "item_id long, text string")
+    rows = [*ODD, (20, "w0 W1, w2"), (21, "w2 w1 w33"), (22, "w3"), (23, "w4 w5 w6 w8 w4 w5 w6 w7")]
+    got = decontamination.find_contamination(spark.createDataFrame(rows, DOCS), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["n_words"]) for r in got) == [(20, 1, 1, 2), (22, 2, 0, 1), (23, 3, 4, 4)]
+    assert decontamination.find_contamination(spark.createDataFrame(rows, DOCS), bench.limit(0)).count() == 0
+
+
+def search_for(items, similarity=0.8):
+    return decontamination.ItemSearch(decontamination.Items(items), similarity)
+
+
 @pytest.mark.parametrize("tail", ["0", "w1", "x{}"])
 def test_long_items_are_found_before_repeated_or_unknown_words(tail):
     items = [(i, made_up(i, 200)) for i in range(30)]
-    index = decontamination.ItemIndex(items, 0.8)
-    for i, text in items:
-        copy = " ".join([*text.split()[:180], *(tail.format(k) for k in range(60))])
-        assert [hit[0] for hit in index.search(copy)] == [i]
+    copies = [" ".join([*text.split()[:180], *(tail.format(k) for k in range(60))]) for _, text in items]
+    assert [hit[:2] for hit in search_for(items).search(copies)] == [(i, i) for i in range(30)]
+
+
+def plain_search(items, texts, similarity):
+    """Similarity of every item's best window, by comparing all windows."""
+    shingles = lambda words: Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    found = {}
+    for number, text in enumerate(texts):
+        words = text.split()
+        for item, wanted in items:
+            own, size = shingles(wanted.split()), len(wanted.split())
+            for start in range(max(1, len(words) - size + 1)):
+                window = shingles(words[start : start + size])
+                score = (own & window).total() / max(1, (own | window).total())
+                if score >= similarity:
+                    found[number, item] = max(score, found.get((number, item), 0))
+    return found
+
+
+def test_damaged_items_match_a_search_of_all_windows():
+    rng = random.Random(5)
+    items = [(i, made_up(i, rng.randrange(12, 70))) for i in range(25)]
+    texts = []
+    for number in range(300):
+        words = items[number % 25][1].split()
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choices(WORDS, k=rng.randrange(1, 3))
+        texts.append(" ".join([made_up(1000 + number, rng.randrange(40)), *words, made_up(2000 + number, rng.randrange(40))]).strip())
+    texts += [f"{made_up(9, 8150)} {items[4][1]} {made_up(8, 300)}", " ".join(items[3][1].split()[2:])]
+    expected = plain_search(items, texts, 0.8)
+    found = {(number, item): score for number, item, score, _, _ in search_for(items).search(texts)}
+    assert len(expected) > 150 and found.items() <= expected.items() and found[300, 4] == 1
+    assert len(found) >= 0.98 * len(expected)
 
 
 def test_blocks_find_everything_within_the_radius():
-    index = decontamination.ItemIndex([(i, made_up(i, 30)) for i in range(60)], 0.8)
-    for seed in range(200):
-        value = index.prints[seed % 60]
+    prints = np.random.default_rng(1).integers(0, 2**63, 60).astype(np.uint64)
+    prints[1] = prints[0]
+    values = []
+    for seed in range(400):
+        value = int(prints[seed % 60])
         for bit in random.Random(seed).sample(range(64), seed % 25):
             value ^= 1 << bit
-        assert index.within_radius(value) == {i for i, p in enumerate(index.prints) if (p ^ value).bit_count() <= decontamination.RADIUS}
+        values.append(value)
+    near = lambda a, b: (a ^ int(b)).bit_count() <= decontamination.RADIUS
+    expected = [(at, i) for at, value in enumerate(values) for i, p in enumerate(prints) if near(value, p)]
+    assert decontamination.Blocks(prints).within_radius(np.array(values, np.uint64)) == expected
 
 
 def test_quality_measures_and_votes(spark):
