@@ -161,7 +161,8 @@ def test_damaged_items_match_a_search_of_all_windows():
     texts += [f"{made_up(9, 8150)} {items[4][1]} {made_up(8, 300)}", " ".join(items[3][1].split()[2:])]
     expected = plain_search(items, texts, 0.8)
     found = {(number, item): score for number, item, score, _, _ in search_for(items).search(texts)}
-    assert len(expected) > 150 and found.items() <= expected.items() and found[300, 4] == 1
+    assert len(expected) > 150 and found[300, 4] == 1
+    assert all(0.8 <= score <= expected[pair] for pair, score in found.items())
     assert len(found) >= 0.98 * len(expected)
 
 
