@@ -125,14 +125,25 @@ class Matcher:
         return max(found), float(np.log1p(100 * sum(found) / len(tokens))), float(np.log1p(sum(found)))
 
 
+def quoted(before: list[str], token: str, after: list[str]) -> bool:
+    """Whether the nearest mark before the token opens a quotation and the
+    nearest after it closes one.  A mark that stands alone may do either."""
+    opens = lambda t: t[0] in QUOTES
+    closes = lambda t: t.rstrip(".,;:!?").endswith(tuple(QUOTES))
+    alone = lambda t: not t.strip(EDGES)
+    marked = lambda t: opens(t) or closes(t)
+    left, right = next(filter(marked, reversed(before)), None), next(filter(marked, after), None)
+    opened = opens(token) or (left is not None and (alone(left) or not closes(left)))
+    closed = closes(token) or (right is not None and (alone(right) or not opens(right)))
+    return opened and closed
+
+
 def context(tokens: list[str], at: int) -> float:
     """1 for a plain hit, less where the words around it quote or report the
     term, more where they address someone."""
     before, after = tokens[max(0, at - WINDOW) : at], tokens[at + 1 : at + 1 + WINDOW]
-    opened = any(t[:1] in QUOTES for t in [*before, tokens[at]] if t)
-    closed = any(t.rstrip(".,;:!?")[-1:] in QUOTES for t in [tokens[at], *after] if t.rstrip(".,;:!?"))
     score = 1.0
-    if opened and closed:
+    if quoted(before, tokens[at], after):
         score *= 0.3
     if any(t.strip(EDGES) in REPORTING for t in before):
         score *= 0.5
@@ -144,7 +155,7 @@ def context(tokens: list[str], at: int) -> float:
 def entries(text: str | None) -> Iterable[str]:
     """Candidate lexicon entries of a text: its words, marked by a final space, and their stems."""
     for word in {t.strip(EDGES) for t in (text or "").lower().split()}:
-        if word and len(word) <= 40:
+        if word:
             yield word + " "
             yield from (word[:n] for n in range(STEM[0], min(STEM[1], len(word)) + 1))
 

@@ -259,6 +259,29 @@ def test_rare_terms_enter_the_lexicon_and_words_of_near_copies_do_not(spark):
     assert set(lexicon.words) == {"grobnik", "zwurbel"} and not lexicon.stems
 
 
+@pytest.mark.parametrize(
+    "text, inside",
+    [
+        ('"grobnik"', True),
+        ('"a grobnik b".', True),
+        ('« grobnik »', True),
+        ('"hello" you grobnik "bye"', False),
+        ('"hello you" grobnik', False),
+        ('grobnik "bye"', False),
+        ('"hello" and "a grobnik", "bye"', True),
+    ],
+)
+def test_quotation_marks_are_paired(text, inside):
+    # "grobnik" is an invented insult.
+    tokens = text.split()
+    at = next(i for i, t in enumerate(tokens) if "grobnik" in t)
+    assert toxicity.quoted(tokens[:at], tokens[at], tokens[at + 1 :]) == inside
+
+
+def test_long_terms_enter_the_lexicon():
+    assert "x" * 60 + " " in set(toxicity.entries("a " + "x" * 60))
+
+
 def test_toxic_texts_are_told_from_quotation_and_clean_ones(spark):
     # "grobnik" is an invented insult.
     rows = [(i, made_up(i, 30) + (" grobnik " if i % 4 == 0 else " ") + made_up(i + 500, 10)) for i in range(400)]
