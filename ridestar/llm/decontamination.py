@@ -9,7 +9,8 @@ Weighted-shingle similarity then decides: shingles of five words, each counted
 as often as it occurs.
 
 Items of nearly equal length share fingerprinted windows, so that there are few
-lengths: an item's fingerprint covers its first words, four fifths or more.
+lengths.  An item has two fingerprints of such a length, one from its first word on
+and one up to its last, so every word counts and a copy may be damaged at either end.
 """
 
 from __future__ import annotations
@@ -92,7 +93,7 @@ def running_sums(ballots: np.ndarray, longest: int) -> np.ndarray:
 
 
 def length_to_look_up(size: int) -> int:
-    """How many of an item's ``size`` words its fingerprint covers."""
+    """How many of an item's ``size`` words, four fifths or more, each of its two fingerprints covers."""
     length = after = 1
     while after <= size:
         length, after = after, max(after + 1, after * 5 // 4)
@@ -148,9 +149,10 @@ class Items:
             self.ids.append(item_id)
             self.sizes.append(len(words))
             self.shingles.append(Counter(keys.tolist()))
-            looked_up = tell_repeats_apart(keys)[: max(1, length_to_look_up(len(words)) - SHINGLE + 1)]
-            self.prints.append(int(window_prints(running_sums(votes(looked_up), len(looked_up)), len(looked_up))[0]))
-
+            count = max(1, length_to_look_up(len(words)) - SHINGLE + 1)
+            found = window_prints(running_sums(votes(tell_repeats_apart(keys)), count), count)
+            # By the word where it begins; one if it covers the whole item.
+            self.prints.append({at: int(found[at]) for at in (0, len(found) - 1)})
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """A number for each word.  Words that no item has are told apart by Python's
@@ -166,11 +168,12 @@ class ItemSearch:
         self.longest = max(items.sizes, default=0)
         by_length = defaultdict(list)
         for item, size in enumerate(items.sizes):
-            by_length[length_to_look_up(size)].append(item)
-        # By shingle width: length to look up, its items and their fingerprints.
+            by_length[length_to_look_up(size)] += [(item, offset, value) for offset, value in items.prints[item].items()]
+        # By shingle width: length to look up, its items with the places of their fingerprints, and these.
         self.lengths = defaultdict(list)
         for length, own in sorted(by_length.items()):
-            self.lengths[min(length, SHINGLE)].append((length, own, Blocks(np.array([items.prints[i] for i in own], np.uint64))))
+            blocks = Blocks(np.array([value for *_, value in own], np.uint64))
+            self.lengths[min(length, SHINGLE)].append((length, [place for *place, _ in own], blocks))
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, int, int]]:
         """(place of the text, item_id, similarity, first word, words) of the best window of each item found."""
@@ -210,14 +213,13 @@ class ItemSearch:
                 for length, own, blocks in lengths:
                     shingles = length - width + 1
                     for at, which in blocks.within_radius(window_prints(sums[: STEP + shingles], shingles)):
-                        item, at = own[which], low + at
+                        (item, offset), at = own[which], low + at
                         text = int(np.searchsorted(begins, at, "right")) - 1
-                        start = at - int(begins[text])
-                        size = min(self.items.sizes[item], int(sizes[text]) - start)
-                        # A window is as long as the item, or a whole text that is shorter.
-                        if start and size < self.items.sizes[item]:
-                            continue
-                        score = self._similarity(keys[at : at + max(0, size - width + 1)], item)
+                        begin = int(begins[text])
+                        # A window is as long as the item and within the text, or a whole text that is shorter.
+                        size = min(self.items.sizes[item], int(sizes[text]))
+                        start = min(max(0, at - begin - offset), int(sizes[text]) - size)
+                        score = self._similarity(keys[begin + start : begin + start + max(0, size - width + 1)], item)
                         if score >= self.similarity and score > best.get((text, item), (0.0,))[0]:
                             best[text, item] = (score, start, size)
         for (text, item), found in sorted(best.items()):

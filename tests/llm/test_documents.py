@@ -166,6 +166,14 @@ def test_damaged_items_match_a_search_of_all_windows():
     assert len(found) >= 0.98 * len(expected)
 
 
+@pytest.mark.parametrize("end", ["first", "last"])
+def test_items_are_found_by_their_undamaged_end(end):
+    items = [(i, made_up(i, 120)) for i in range(200)]
+    damaged = {"first": lambda words, new: [*new, *words[12:]], "last": lambda words, new: [*words[:-12], *new]}[end]
+    texts = [" ".join([made_up(1000 + i, 20), *damaged(text.split(), made_up(2000 + i, 12).split()), made_up(3000 + i, 20)]) for i, text in items]
+    assert [hit[:2] for hit in search_for(items).search(texts)] == [(i, i) for i in range(200)]
+
+
 def test_blocks_find_everything_within_the_radius():
     prints = np.random.default_rng(1).integers(0, 2**63, 60).astype(np.uint64)
     prints[1] = prints[0]
