@@ -6,6 +6,9 @@ Features are plain column expressions; categorical columns go through
 gradients), and scoring is a projection, so both scale with the rows.
 Trips are split by the last digit of trip_id: 0-7 train, 8-9 test, so all
 versions of a trip fall on the same side.
+
+Every feature and every model is another pass over the trips.  So the columns
+that a model needs are stored first, and no pass repeats the shuffles before them.
 """
 
 from __future__ import annotations
@@ -29,6 +32,13 @@ def is_training(trip_id: str = "trip_id") -> F.Column:
     return F.pmod(F.col(trip_id), F.lit(10)) < 8
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to a new folder and read from there."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _categorical(cols: list[str]) -> list:
     stages = []
     for c in cols:
@@ -124,9 +134,7 @@ def driver_rating_prediction(silver: DataFrame, ratings: DataFrame) -> DataFrame
     city.  Returns one row per held-out completed trip: trip_id,
     driver_rating (null when unrated) and predicted_rating.
     """
-    trips = trip_features(
-        exact_repeats_once(silver).filter(F.lower("trip_status") == "completed")
-    ).withColumns(
+    trips = trip_features(silver.filter(F.lower("trip_status") == "completed")).withColumns(
         {
             "f_delay": F.coalesce(F.col("delay_start_time_mins").cast("double"), F.lit(0.0)),
             "f_fare": F.coalesce(F.col("total_fare").cast("double"), F.lit(0.0)),
@@ -138,21 +146,25 @@ def driver_rating_prediction(silver: DataFrame, ratings: DataFrame) -> DataFrame
         .groupBy("trip_id")
         .agg(F.avg("driver_rating").alias("driver_rating"))
     )
-    # Of several versions of a trip always the same one, so that reruns agree.
-    version = F.row_number().over(Window.partitionBy("trip_id").orderBy(F.xxhash64(*trips.columns)))
-    per_trip = trips.withColumn("_version", version).filter("_version = 1").drop("_version").join(rated, "trip_id", "left")
+    cats = ["f_city", "f_hour"]
+    numbers = ["f_delay", "f_distance", "f_fare"]
+    # Of several versions of a trip always the same one, so that reruns agree; exact repeats are versions too.
+    narrow = trips.select("trip_id", "driver_id", *numbers, *cats, F.xxhash64(*trips.columns).alias("_hash"))
+    version = F.row_number().over(Window.partitionBy("trip_id").orderBy("_hash"))
+    one_version = narrow.withColumn("_version", version).filter("_version = 1").drop("_version", "_hash")
+    per_trip = _stored(one_version.join(rated, "trip_id", "left"), "rated-trips")
     train = per_trip.filter(is_training() & F.col("driver_rating").isNotNull())
     prior = train.agg(F.avg("driver_rating")).first()[0] or 3.0
     driver_mean = train.groupBy("driver_id").agg(F.avg("driver_rating").alias("f_driver_mean"))
     feats = per_trip.join(driver_mean, "driver_id", "left").withColumn(
         "f_driver_mean", F.coalesce("f_driver_mean", F.lit(float(prior)))
     ).withColumn("label", F.col("driver_rating").cast("double"))
-    cats = ["f_city", "f_hour"]
+    feats = _stored(feats.drop("driver_id"), "rating-features")
     pipeline = Pipeline(
         stages=_categorical(cats)
         + [
             VectorAssembler(
-                inputCols=["f_driver_mean", "f_delay", "f_distance", "f_fare"] + [f"{c}_vec" for c in cats],
+                inputCols=["f_driver_mean", *numbers] + [f"{c}_vec" for c in cats],
                 outputCol="features",
             ),
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),

@@ -3,6 +3,7 @@ brute-force search, and models against simple baselines on held-out trips."""
 
 from collections import defaultdict, deque
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridestar.jobs import analysis, common
@@ -186,3 +187,8 @@ def test_driver_rating_prediction_not_worse_than_mean(spark, medium):
     ).first()
     assert pred.filter((F.col("predicted_rating") < 1) | (F.col("predicted_rating") > 5)).count() == 0
     assert row["mae"] <= row["base"] * 1.05
+
+
+@pytest.mark.parametrize("predict", [analysis.driver_rating_prediction])
+def test_predictions_repeat_no_shuffle(spark, medium, predict):
+    assert "Exchange" not in predict(spark, medium)._jdf.queryExecution().executedPlan().toString()
