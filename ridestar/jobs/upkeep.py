@@ -18,10 +18,12 @@ from ridestar.sources import landing
 
 
 def landed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest cleaned version of every trip in the landed files."""
+    """The latest cleaned version of every trip in the landed files, stored, as merges read it several times."""
     parsed = landing.parse_feed(common.landing_lines(spark, data_dir), landing.TRIP_FEED).filter("reason is null")
     cleaned = layers.silver_trips(parsed.select(*TRIP_COLUMNS, "landed_at", "line_no"))
-    return merge.latest_per_key(cleaned, "trip_id", ["landed_at", "line_no"], TRIP_COLUMNS)
+    path = fresh_dir(spark, "landed-versions")
+    merge.latest_per_key(cleaned, "trip_id", ["landed_at", "line_no"], TRIP_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dimension_upkeep(spark: SparkSession, data_dir: str, customer_id: int = 7) -> DataFrame:

@@ -61,6 +61,13 @@ def test_repair_touches_only_the_months_given(spark, odd, tmp_path):
     assert spark.read.parquet(path).count() == rows
 
 
+def test_a_snapshot_stores_rows_where_they_are_read(spark):
+    frame, path = spark.range(1000, numPartitions=3), fresh_dir(spark, "snapshot")
+    snapshots.write_snapshot(frame, path)
+    ids = [sorted(r["id"] for r in spark.read.parquet(f).collect()) for f in spark.read.parquet(f"{path}/rows").inputFiles()]
+    assert sorted(ids) == [list(range(0, 333)), list(range(333, 666)), list(range(666, 1000))]
+
+
 def test_differences_of_snapshots(spark, odd):
     rows = [(i % 40, None if i % 3 else "a", "b" if i % 3 else None) for i in range(300)]
     other = [r for r in rows if r[0] != 5] + [(1, "a", "a"), (2, None, None), (2, "b", None), (5, "b", None)]
