@@ -78,6 +78,7 @@ def fare_prediction(silver: DataFrame) -> DataFrame:
         )
     ).withColumn("label", F.col("total_fare").cast("double"))
     cats = ["f_city", "f_hour", "f_method"]
+    base = _stored(base.select("trip_id", "total_fare", "label", "f_distance", *cats), "fare-features")
     pipeline = Pipeline(
         stages=_categorical(cats)
         + [
@@ -104,6 +105,7 @@ def cancellation_model(silver: DataFrame) -> DataFrame:
         exact_repeats_once(silver).filter(status.isin("completed", "cancelled"))
     ).withColumn("label", (status == "cancelled").cast("double"))
     cats = ["f_city", "f_dest", "f_hour", "f_weekday", "f_method"]
+    base = _stored(base.select("trip_id", "label", *cats), "cancellation-features")
     pipeline = Pipeline(
         stages=_categorical(cats)
         + [

@@ -189,6 +189,6 @@ def test_driver_rating_prediction_not_worse_than_mean(spark, medium):
     assert row["mae"] <= row["base"] * 1.05
 
 
-@pytest.mark.parametrize("predict", [analysis.driver_rating_prediction])
+@pytest.mark.parametrize("predict", [analysis.driver_rating_prediction, analysis.cancellation_model, analysis.fare_prediction_model])
 def test_predictions_repeat_no_shuffle(spark, medium, predict):
     assert "Exchange" not in predict(spark, medium)._jdf.queryExecution().executedPlan().toString()
