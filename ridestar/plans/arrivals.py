@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridestar.config import fresh_dir
 from ridestar.plans.warehouse import Warehouse
 from ridestar.sources import landing
-from ridestar.sources.tables import child_names, move_file
+from ridestar.sources.tables import child_names, make_folder, move_files
 from ridestar.streaming.events import DEFAULT_ROUTES, Routes, route_file_events
 
 FEEDS = (landing.TRIP_FEED, landing.RATING_FEED)
@@ -55,8 +55,9 @@ def load_announced_files(spark: SparkSession, events: DataFrame, landing_dir: st
     if new:
         number = (loaded.agg(F.max("load")).first()[0] or 0) + 1
         _load(spark, new, landing_dir, wh, number)
-    for f in files:
-        move_file(spark, f"{landing_dir}/{f['file_name']}", f"{landing_dir}/{TRANSFERRED}")
+    transferred = f"{landing_dir}/{TRANSFERRED}"
+    make_folder(spark, transferred)
+    move_files(spark, [(f"{landing_dir}/{f['file_name']}", f"{transferred}/{f['file_name']}") for f in files])
     counts = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("accepted_rows", "rejected_rows")}
     return named.join(read_ledger(spark, wh).drop("feed"), "file_name", "left").select(
         "file_name", "feed", F.when(F.col("load").isNull(), "missing").otherwise("loaded").alias("state"), *counts.values()

@@ -1,11 +1,15 @@
 """Announced raw files with odd contents, and a load that breaks off.  Files and events are made up for the tests."""
 
+from threading import Barrier
+from unittest.mock import MagicMock
+
 import pytest
 
 from ridestar.plans import arrivals
 from ridestar.plans.warehouse import Warehouse
 from ridestar.schemas import BLOB_EVENT_SCHEMA
 from ridestar.sources import landing
+from ridestar.sources.tables import move_files
 
 HEADER = ",".join(landing.RATING_FEED.columns)
 FILES = {
@@ -64,3 +68,20 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == [(f"{n}.csv", i, f"{n}{i}\r\n") for n in "ab" for i in range(1, 3000)]
+
+
+def test_files_move_several_at_a_time():
+    together = Barrier(4, timeout=30)  # breaks unless four renames run at once
+    session = MagicMock()
+    path = session.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path.side_effect = lambda name: MagicMock(**{"getFileSystem.return_value": store})
+    store = MagicMock(**{"rename.side_effect": lambda source, target: together.wait() >= 0})
+    move_files(session, [(f"a/{i}", f"b/{i}") for i in range(8)])
+    assert store.rename.call_count == 8
+
+
+def test_a_refused_move_is_reported():
+    session = MagicMock()
+    session.sparkContext._jvm.org.apache.hadoop.fs.Path.return_value.getFileSystem.return_value.rename.return_value = False
+    with pytest.raises(OSError, match="could not move a to b"):
+        move_files(session, [("a", "b")])
